@@ -383,3 +383,213 @@ def olap_dice(
     ``cities=None`` leaves the city list open (every city).
     """
     return slice_dice(saved_star(spark, source_dir), ratings, days, cities, k)
+
+
+# ---- DuckDB reference SQL over the source tables, as tests of the jobs above -----------
+
+_FACT_CTE = """
+fact AS (
+  SELECT p.payment_id, CAST(p.payment_date AS DATE) AS d, p.customer_id AS customer_key,
+         i.film_id AS movie_key, i.store_id AS store_key, p.amount AS sales_amount
+  FROM payment p JOIN rental r ON p.rental_id = r.rental_id
+  JOIN inventory i ON r.inventory_id = i.inventory_id),
+dmovie AS (
+  SELECT f.film_id AS movie_key, f.title, f.rating
+  FROM film f JOIN film_language l ON f.language_id = l.language_id),
+dcustomer AS (
+  SELECT r.customer_id AS customer_key, a.district, c.city, c.country
+  FROM renter r JOIN address a ON r.address_id = a.address_id JOIN city c ON a.city_id = c.city_id),
+dstore AS (
+  SELECT s.store_id AS store_key, c.country
+  FROM store s JOIN staff m ON s.manager_staff_id = m.staff_id
+  JOIN address a ON s.address_id = a.address_id JOIN city c ON a.city_id = c.city_id)
+"""
+
+_PAYMENT_DETAIL_JOIN = """
+FROM payment p JOIN rental r ON p.rental_id = r.rental_id
+JOIN inventory i ON r.inventory_id = i.inventory_id
+JOIN film f ON i.film_id = f.film_id
+JOIN renter cu ON p.customer_id = cu.customer_id
+JOIN address a ON cu.address_id = a.address_id
+JOIN city c ON a.city_id = c.city_id
+"""
+
+PAYMENT_TIME_RANGE_SQL = "SELECT min(payment_date) AS start, max(payment_date) AS \"end\" FROM payment"
+
+TOP_DISTRICTS_SQL = """
+SELECT district, count(*) AS n FROM address GROUP BY district ORDER BY n DESC, district LIMIT 10
+"""
+
+TOP_FILMS_SQL = """
+SELECT f.title, CAST(sum(p.amount) AS DECIMAL(18,2)) AS revenue
+FROM payment p JOIN rental r ON p.rental_id = r.rental_id
+JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON i.film_id = f.film_id
+GROUP BY f.title ORDER BY revenue DESC, f.title LIMIT 10
+"""
+
+PAYMENT_CITIES_SQL = """
+SELECT customer_id, rental_id, amount, city FROM (
+  SELECT p.customer_id, p.rental_id, p.amount, c.city, p.payment_date, p.payment_id
+  FROM payment p JOIN renter cu ON p.customer_id = cu.customer_id
+  JOIN address a ON cu.address_id = a.address_id JOIN city c ON a.city_id = c.city_id
+  ORDER BY p.payment_date, p.payment_id LIMIT 10)
+"""
+
+TOP_CITIES_SQL = """
+SELECT c.city, CAST(sum(p.amount) AS DECIMAL(18,2)) AS revenue
+FROM payment p JOIN renter cu ON p.customer_id = cu.customer_id
+JOIN address a ON cu.address_id = a.address_id JOIN city c ON a.city_id = c.city_id
+GROUP BY c.city ORDER BY revenue DESC, c.city LIMIT 10
+"""
+
+TOP_MONTHS_SQL = """
+SELECT CAST(sum(amount) AS DECIMAL(18,2)) AS revenue, CAST(month(payment_date) AS INTEGER) AS month
+FROM payment GROUP BY 2 ORDER BY revenue DESC, month LIMIT 10
+"""
+
+PAYMENT_DETAILS_SQL = f"""
+SELECT f.title, p.amount, p.customer_id, c.city, p.payment_date,
+       CAST(month(p.payment_date) AS INTEGER) AS month
+{_PAYMENT_DETAIL_JOIN}
+ORDER BY p.payment_date, p.payment_id LIMIT 10
+"""
+
+REVENUE_3NF_SQL = f"""
+SELECT f.title, CAST(month(p.payment_date) AS INTEGER) AS month, c.city,
+       CAST(sum(p.amount) AS DECIMAL(18,2)) AS revenue
+{_PAYMENT_DETAIL_JOIN}
+GROUP BY f.title, month(p.payment_date), c.city
+ORDER BY month, revenue DESC
+"""
+
+STAFF_SALES_TOTALS_SQL = """
+SELECT t.staff_id, s.first_name, s.last_name, t.total
+FROM (SELECT staff_id, CAST(sum(amount) AS DECIMAL(18,2)) AS total FROM payment GROUP BY staff_id) t
+LEFT JOIN staff s ON t.staff_id = s.staff_id
+"""
+
+CUSTOMER_SPEND_SQL = """
+SELECT customer_id, CAST(sum(amount) AS DECIMAL(18,2)) AS spent
+FROM payment WHERE customer_id = 2 GROUP BY customer_id
+"""
+
+HIGH_SPENDERS_SQL = """
+WITH spends AS (
+  SELECT p.customer_id, i.store_id, sum(p.amount) AS spent
+  FROM payment p JOIN rental r ON p.rental_id = r.rental_id
+  JOIN inventory i ON r.inventory_id = i.inventory_id
+  GROUP BY p.customer_id, i.store_id HAVING sum(p.amount) > 30),
+items AS (
+  SELECT DISTINCT r.customer_id, i.film_id, f.title AS item_name
+  FROM rental r JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON i.film_id = f.film_id),
+states AS (
+  SELECT s.store_id, c.country AS state
+  FROM store s JOIN address a ON s.address_id = a.address_id JOIN city c ON a.city_id = c.city_id)
+SELECT concat_ws(' ', cu.first_name, cu.last_name) AS name, sp.store_id, st.state, it.item_name,
+       cu.active = 1 AS rewards
+FROM spends sp JOIN renter cu ON sp.customer_id = cu.customer_id
+JOIN states st ON sp.store_id = st.store_id JOIN items it ON sp.customer_id = it.customer_id
+"""
+
+REVENUE_STAR_SQL = f"""
+WITH {_FACT_CTE}
+SELECT m.title, CAST(month(f.d) AS INTEGER) AS month, c.city,
+       CAST(sum(f.sales_amount) AS DECIMAL(18,2)) AS revenue
+FROM fact f JOIN dmovie m ON f.movie_key = m.movie_key JOIN dcustomer c ON f.customer_key = c.customer_key
+GROUP BY ALL ORDER BY month, revenue DESC
+"""
+
+GRAND_TOTAL_SQL = f"""
+WITH {_FACT_CTE}
+SELECT CAST(sum(sales_amount) AS DECIMAL(18,2)) AS revenue FROM fact
+"""
+
+REVENUE_BY_MONTH_SQL = f"""
+WITH {_FACT_CTE}
+SELECT CAST(month(d) AS SMALLINT) AS month, CAST(sum(sales_amount) AS DECIMAL(18,2)) AS revenue
+FROM fact GROUP BY 1
+"""
+
+REVENUE_BY_STORE_COUNTRY_SQL = f"""
+WITH {_FACT_CTE}
+SELECT s.country, CAST(sum(f.sales_amount) AS DECIMAL(18,2)) AS revenue
+FROM fact f JOIN dstore s ON f.store_key = s.store_key GROUP BY s.country
+"""
+
+_DAY_RATING = """
+SELECT CAST(day(f.d) AS SMALLINT) AS day, m.rating, c.{attr}, f.sales_amount
+FROM fact f JOIN dmovie m ON f.movie_key = m.movie_key JOIN dcustomer c ON f.customer_key = c.customer_key
+"""
+
+OLAP_ROLLUP_SQL = f"""
+WITH {_FACT_CTE}, rows AS ({_DAY_RATING.format(attr="country")})
+SELECT day, rating, country, CAST(grouping(day, rating, country) AS INTEGER) AS grouping_id,
+       CAST(sum(sales_amount) AS DECIMAL(18,2)) AS revenue
+FROM rows GROUP BY ROLLUP (day, rating, country)
+ORDER BY revenue DESC, grouping_id, day NULLS LAST, rating NULLS LAST, country NULLS LAST LIMIT 5
+"""
+
+OLAP_DRILL_DOWN_SQL = f"""
+WITH {_FACT_CTE}, rows AS ({_DAY_RATING.format(attr="district")})
+SELECT day, rating, district, CAST(grouping(day, rating, district) AS INTEGER) AS grouping_id,
+       CAST(sum(sales_amount) AS DECIMAL(18,2)) AS revenue
+FROM rows GROUP BY CUBE (day, rating, district) ORDER BY revenue DESC
+"""
+
+_MONTH_COUNTRY = """
+SELECT CAST(month(f.d) AS SMALLINT) AS month, s.country, f.sales_amount
+FROM fact f JOIN dstore s ON f.store_key = s.store_key
+"""
+
+OLAP_CUBE_SQL = f"""
+WITH {_FACT_CTE}, rows AS ({_MONTH_COUNTRY})
+SELECT month, country, CAST(grouping(month, country) AS INTEGER) AS grouping_id,
+       CAST(sum(sales_amount) AS DECIMAL(18,2)) AS revenue
+FROM rows GROUP BY CUBE (month, country)
+ORDER BY month NULLS LAST, country NULLS LAST, revenue NULLS LAST
+"""
+
+OLAP_GROUPING_SETS_SQL = f"""
+WITH {_FACT_CTE}, rows AS ({_MONTH_COUNTRY})
+SELECT month, country, CAST(grouping(month, country) AS INTEGER) AS grouping_id,
+       CAST(sum(sales_amount) AS DECIMAL(18,2)) AS revenue
+FROM rows GROUP BY GROUPING SETS ((), (month), (country), (month, country))
+ORDER BY month NULLS LAST, country NULLS LAST, revenue NULLS LAST
+"""
+
+OLAP_SLICE_SQL = f"""
+WITH {_FACT_CTE}, rows AS ({_DAY_RATING.format(attr="city")})
+SELECT day, rating, city, CAST(sum(sales_amount) AS DECIMAL(18,2)) AS revenue
+FROM rows WHERE rating = 'PG-13' GROUP BY day, rating, city
+ORDER BY revenue DESC, day, rating, city LIMIT 5
+"""
+
+OLAP_DICE_SQL = f"""
+WITH {_FACT_CTE}, rows AS ({_DAY_RATING.format(attr="city")})
+SELECT day, rating, city, CAST(sum(sales_amount) AS DECIMAL(18,2)) AS revenue
+FROM rows WHERE rating IN ('PG', 'PG-13') AND day IN (1, 15, 30) GROUP BY day, rating, city
+ORDER BY revenue DESC, day, rating, city LIMIT 5
+"""
+
+
+def _multiset_difference_sql(left_sql: str, right_sql: str, left: str, right: str, cols: list[str]) -> str:
+    on = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in cols)
+    values = ", ".join(f"coalesce(a.{c}, b.{c}) AS {c}" for c in cols)
+    group = ", ".join(cols)
+    return f"""
+WITH l AS ({left_sql}), r AS ({right_sql}),
+a AS (SELECT {group}, count(*) AS n FROM l GROUP BY ALL),
+b AS (SELECT {group}, count(*) AS n FROM r GROUP BY ALL)
+SELECT CASE WHEN coalesce(a.n, 0) > coalesce(b.n, 0) THEN '{left}' ELSE '{right}' END AS side,
+       {values}, abs(coalesce(a.n, 0) - coalesce(b.n, 0)) AS n
+FROM a FULL JOIN b ON {on}
+WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)
+"""
+
+
+STAR_3NF_REVENUE_RECONCILE_SQL = _multiset_difference_sql(
+    REVENUE_3NF_SQL, REVENUE_STAR_SQL, "3nf", "star", ["title", "month", "city", "revenue"]
+)
+CUBE_GROUPING_SETS_RECONCILE_SQL = _multiset_difference_sql(
+    OLAP_CUBE_SQL, OLAP_GROUPING_SETS_SQL, "cube", "sets", ["month", "country", "grouping_id", "revenue"]
+)

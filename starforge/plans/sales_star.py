@@ -321,3 +321,40 @@ def sales_star_load(spark: SparkSession, source_dir: str, as_of=None) -> DataFra
 def sales_star_constraint_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Constraint findings of the star built from ``source_dir`` (empty when consistent)."""
     return star_constraint_report(build_sales_star(_rental(spark, source_dir)))
+
+
+# ---- DuckDB reference SQL over the source tables, as tests of the jobs above -----------
+
+DIM_DATE_SQL = """
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS date,
+       CAST(year(d) AS SMALLINT) AS year, CAST(quarter(d) AS SMALLINT) AS quarter,
+       CAST(month(d) AS SMALLINT) AS month, CAST(day(d) AS SMALLINT) AS day,
+       CAST(weekofyear(d) AS SMALLINT) AS week, isodow(d) IN (6, 7) AS is_weekend
+FROM (SELECT DISTINCT CAST(payment_date AS DATE) AS d FROM payment)
+"""
+
+DIM_CUSTOMER_SQL = """
+SELECT r.customer_id AS customer_key, r.customer_id, r.first_name, r.last_name, r.email,
+       a.address, a.address2, a.district, c.city, c.country, a.postal_code, a.phone,
+       CAST(r.active AS SMALLINT) AS active, CAST(r.create_date AS TIMESTAMP) AS create_date,
+       current_date AS start_date, current_date AS end_date
+FROM renter r JOIN address a ON r.address_id = a.address_id JOIN city c ON a.city_id = c.city_id
+"""
+
+DIM_MOVIE_SQL = """
+SELECT f.film_id AS movie_key, f.film_id, f.title, f.description, f.release_year,
+       l.name AS language, o.name AS original_language,
+       TRY_CAST(f.rental_duration AS SMALLINT) AS rental_duration,
+       TRY_CAST(f.length AS SMALLINT) AS length, f.rating,
+       array_to_string(f.special_features, ',') AS special_features
+FROM film f JOIN film_language l ON f.language_id = l.language_id
+LEFT JOIN film_language o ON f.original_language_id = o.language_id
+"""
+
+DIM_STORE_SQL = """
+SELECT s.store_id AS store_key, s.store_id, a.address, a.address2, a.district, c.city, c.country,
+       a.postal_code, m.first_name AS manager_first_name, m.last_name AS manager_last_name,
+       current_date AS start_date, current_date AS end_date
+FROM store s JOIN staff m ON s.manager_staff_id = m.staff_id
+JOIN address a ON s.address_id = a.address_id JOIN city c ON a.city_id = c.city_id
+"""
