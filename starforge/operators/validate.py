@@ -96,13 +96,16 @@ def multiset_difference(
     """
     cols = list(columns)
     lc = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n_left"))
-    rc = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n_right"))
+    # Right-side columns get their own names, so the two sides may share lineage.
+    rc = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n_right")).select(
+        *[F.col(c).alias(f"_r_{c}") for c in cols], "_n_right"
+    )
     cond = None
     for c in cols:
-        e = lc[c].eqNullSafe(rc[c])
+        e = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
         cond = e if cond is None else cond & e
     joined = lc.join(rc, cond, "full_outer")
-    values = [F.coalesce(lc[c], rc[c]).alias(c) for c in cols]
+    values = [F.coalesce(F.col(c), F.col(f"_r_{c}")).alias(c) for c in cols]
     diff = F.coalesce(F.col("_n_left"), F.lit(0)) - F.coalesce(F.col("_n_right"), F.lit(0))
     out = joined.select(*values, diff.alias("_diff"))
     # A value present on one side only has all-null columns on the other; coalesce picks the

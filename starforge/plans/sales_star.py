@@ -318,6 +318,15 @@ def sales_star_load(spark: SparkSession, source_dir: str, as_of=None) -> DataFra
     return load_sales_star(_rental(spark, source_dir), path, as_of).fact_sales
 
 
+def numbered_payments(spark: SparkSession, source_dir: str, start: int = 1) -> DataFrame:
+    """Payments numbered gaplessly from ``start`` in (payment_date, payment_id) order."""
+    payment = read_tables(spark, source_dir, ("payment",))["payment"].select(
+        "payment_id", "payment_date", "amount"
+    )
+    keyed = surrogate_keys(payment, "row_key", order=["payment_date", "payment_id"], start=start)
+    return keyed.select("row_key", "payment_id", "payment_date", "amount")
+
+
 def sales_star_constraint_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Constraint findings of the star built from ``source_dir`` (empty when consistent)."""
     return star_constraint_report(build_sales_star(_rental(spark, source_dir)))
@@ -358,3 +367,9 @@ SELECT s.store_id AS store_key, s.store_id, a.address, a.address2, a.district, c
 FROM store s JOIN staff m ON s.manager_staff_id = m.staff_id
 JOIN address a ON s.address_id = a.address_id JOIN city c ON a.city_id = c.city_id
 """
+
+SURROGATE_KEYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY payment_date, payment_id) AS BIGINT) AS row_key,
+       payment_id, payment_date, amount
+FROM payment
+"""
