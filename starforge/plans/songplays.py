@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starforge.functions.calendar import epoch_ms_to_timestamp, weekday_sunday_zero
 from starforge.functions.text import is_blank
@@ -28,6 +29,13 @@ SONGPLAY_COLUMNS = (
 )
 STAR_TABLES = ("songplays", "users", "songs", "artists", "time")
 
+
+def songplays_schema() -> str:
+    return (
+        "songplay_id bigint, start_time timestamp_ntz, user_id bigint, level string, "
+        "song_id string, artist_id string, session_id bigint, location string, user_agent string"
+    )
+
 # Required columns and character widths of the play star, checked before it is saved.
 REQUIRED = {
     "songplays": [c for c in SONGPLAY_COLUMNS if c != "location"],
@@ -50,6 +58,13 @@ def plays(events: DataFrame) -> DataFrame:
     return events.where(F.col("page") == F.lit("NextSong"))
 
 
+def logged_in(events: DataFrame) -> DataFrame:
+    """Rows with a user id: not blank when ids are the client's text, not null once typed."""
+    if isinstance(events.schema["user_id"].dataType, StringType):
+        return events.where(~is_blank(F.col("user_id")))
+    return events.where(F.col("user_id").isNotNull())
+
+
 def user_id_number(c) -> F.Column:
     """The client's text user id as a number; blank or non-numeric text gives null."""
     col = F.col(c) if isinstance(c, str) else c
@@ -95,7 +110,7 @@ def build_songplays(events: DataFrame, songs: DataFrame, strict: bool = False, s
 def build_users(events: DataFrame) -> DataFrame:
     """Distinct user details of plays by logged-in users; two levels give two rows."""
     return (
-        plays(events).where(~is_blank(F.col("user_id")))
+        logged_in(plays(events))
         .select(
             user_id_number("user_id").alias("user_id"), "first_name", "last_name", "gender", "level"
         )
@@ -208,7 +223,7 @@ def hour_counts(time: DataFrame, k: int = 5) -> DataFrame:
 
 def latest_user_details(events: DataFrame) -> DataFrame:
     """One row per user with the details of their latest play (by ts, file name, then level)."""
-    rows = plays(events).where(~is_blank(F.col("user_id"))).select(
+    rows = logged_in(plays(events)).select(
         user_id_number("user_id").alias("user_id"), "first_name", "last_name", "gender", "level",
         "ts", "file_name",
     )
@@ -239,7 +254,7 @@ def detail_conflicts(artists: DataFrame) -> DataFrame:
 
 def approx_listeners(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct listeners per artist text (HyperLogLog++, relative error ``rsd``)."""
-    p = plays(events).where(~is_blank(F.col("user_id")))
+    p = logged_in(plays(events))
     return p.groupBy("artist").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners")
     )
@@ -247,7 +262,7 @@ def approx_listeners(events: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_daily_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct logged-in users per calendar day of event time."""
-    e = events.where(~is_blank(F.col("user_id")))
+    e = logged_in(events)
     return e.groupBy(F.to_date(start_time()).alias("day")).agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users")
     )

@@ -119,14 +119,16 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every file under ``path`` numbered from 1: (file_path, line_number, line).
+def read_numbered_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Lines of every file under ``path`` (a folder or a list of files) numbered from 1:
+    (file_path, line_number, line).
 
     Each file is read whole by one task and split into lines, because line numbers need
     the file's order; log files are small shards, and the work is spread across files.
     Blank lines are numbered but not returned.
     """
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    paths = [path] if isinstance(path, str) else list(path)
+    files = spark.read.option("recursiveFileLookup", True).text(paths, wholetext=True)
     lines = files.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
