@@ -417,3 +417,15 @@ SELECT artist_id, count(*) AS n,
        count(DISTINCT name) + max(CASE WHEN name IS NULL THEN 1 ELSE 0 END) AS names
 FROM ({DIM_ARTISTS_SQL}) GROUP BY artist_id HAVING count(*) >= 2
 """
+
+# The play fact without its id column (ids are unique but their assignment is open).
+SONGPLAYS_WITHOUT_ID_SQL = f"""
+SELECT {_PLAY_SECONDS.replace('ts', 'p.ts')} AS start_time, TRY_CAST(p.user_id AS BIGINT) AS user_id,
+       p.level, s.song_id, s.artist_id, p.session_id, p.location, p.user_agent
+FROM play_log p JOIN song_catalog s ON p.song = s.title AND p.artist = s.artist_name
+WHERE p.page = 'NextSong'
+"""
+
+SONGPLAYS_STRICT_WITHOUT_ID_SQL = SONGPLAYS_WITHOUT_ID_SQL.replace(
+    "p.artist = s.artist_name", "p.artist = s.artist_name AND p.length = s.duration"
+)

@@ -146,6 +146,17 @@ def json_object_text(line: Column) -> Column:
     return F.from_json(line, T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
 
 
+def lower_case_keys(obj: Column) -> Column:
+    """The parsed object with lower-case keys, or null when two keys differ only in case.
+
+    Lower-casing once lets each column be a plain map lookup; objects whose keys would
+    collide (rare) fall back to :func:`value_by_key`, which takes the first match.
+    """
+    lowered = F.transform(F.map_keys(obj), lambda k: F.lower(k))
+    unique = F.size(F.array_distinct(lowered)) == F.size(lowered)
+    return F.when(obj.isNotNull() & unique, F.map_from_arrays(lowered, F.map_values(obj)))
+
+
 def value_by_key(obj: Column, key: str) -> Column:
     """The value of ``key`` in a parsed object, matching the key ignoring case."""
     wanted = key.lower()
@@ -177,17 +188,30 @@ def typed_log_columns(texts: Mapping[str, Column]) -> tuple[list[Column], list[t
 
 
 def parse_log_by_name(lines: DataFrame, keys: Mapping[str, str] = LOG_KEYS) -> DataFrame:
-    """Parse JSON log lines by key name: adds ``_parsed`` (bool), ``_type_error`` and typed columns."""
+    """Parse JSON log lines by key name (ignoring key case).
+
+    Adds ``_parsed`` (the line is a JSON object), ``_type_error`` (a declared number's
+    non-blank text does not convert), ``_raw`` (each column's text as sent) and the typed
+    staging columns. Each line is parsed once.
+    """
     obj = json_object_text(F.col("line"))
-    with_obj = lines.withColumn("_obj", obj)
-    texts = {name: value_by_key(F.col("_obj"), key) for name, key in keys.items()}
-    typed, checks = typed_log_columns(texts)
+    with_obj = lines.withColumn("_obj", obj).withColumn("_lobj", lower_case_keys(F.col("_obj")))
+    texts = {
+        name: F.when(F.col("_lobj").isNotNull(), F.try_element_at(F.col("_lobj"), F.lit(key.lower())))
+        .otherwise(value_by_key(F.col("_obj"), key))
+        for name, key in keys.items()
+    }
+    with_raw = with_obj.select(
+        "*",
+        F.col("_obj").isNotNull().alias("_parsed"),
+        F.struct(*[t.alias(n) for n, t in texts.items()]).alias("_raw"),
+    ).drop("_obj", "_lobj")
+    raw = {name: F.col(f"_raw.{name}") for name in keys}
+    typed, checks = typed_log_columns(raw)
     bad_type = F.lit(False)
     for _, _, failed in checks:
         bad_type = bad_type | F.coalesce(failed, F.lit(False))
-    return with_obj.select(
-        "*", F.col("_obj").isNotNull().alias("_parsed"), bad_type.alias("_type_error"), *typed
-    ).drop("_obj")
+    return with_raw.select("*", bad_type.alias("_type_error"), *typed)
 
 
 def parse_log_by_path(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
