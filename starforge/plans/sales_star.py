@@ -245,9 +245,9 @@ def load_sales_star(tables: dict[str, DataFrame], path: str, as_of=None) -> Sale
     The report's findings are few (one row per table, column and kind), so collecting them
     for the error is bounded. A rerun replaces the star.
     """
+    # The fact's keys are computed over checkpointed rows, so the checks and the write see
+    # the same sales keys without materializing the fact a second time.
     star = build_sales_star(tables, as_of)
-    # Fix the fact once: the checks and the write then see the same sales keys.
-    star = SalesStar(**{**star.tables(), "fact_sales": star.fact_sales.checkpoint(eager=True)})
     found = star_constraint_report(star).collect()
     if found:
         raise ConstraintViolation([r.asDict() for r in found])
