@@ -155,3 +155,32 @@ WHERE n > 0
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS n FROM {name}" for name in ALL_TABLES
 )
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log events that arrived in a later day's file than the day they happened, per day pair.
+
+    The event day is the calendar day of the event time; the file day is the date in the
+    file's path. One row per (file_day, event_day) with event_day before file_day.
+    """
+    from starforge.functions.calendar import epoch_ms_to_timestamp
+
+    log = read_table(spark, source_dir, "play_log")
+    days = log.select(
+        F.to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1)).alias("file_day"),
+        F.to_date(epoch_ms_to_timestamp(F.col("ts"))).alias("event_day"),
+    )
+    return (
+        days.where(F.col("event_day") < F.col("file_day"))
+        .groupBy("file_day", "event_day")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+LATE_ARRIVALS_SQL = """
+SELECT file_day, event_day, count(*) AS n FROM (
+  SELECT TRY_CAST(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS file_day,
+         CAST(make_timestamp((ts // 1000) * 1000000) AS DATE) AS event_day
+  FROM play_log)
+WHERE event_day < file_day GROUP BY file_day, event_day
+"""

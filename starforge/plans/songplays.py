@@ -429,3 +429,35 @@ WHERE p.page = 'NextSong'
 SONGPLAYS_STRICT_WITHOUT_ID_SQL = SONGPLAYS_WITHOUT_ID_SQL.replace(
     "p.artist = s.artist_name", "p.artist = s.artist_name AND p.length = s.duration"
 )
+
+
+def session_summaries(events: DataFrame) -> DataFrame:
+    """Per session with plays: its user, first and last play time, plays and distinct songs.
+
+    ``user_id`` is the smallest user id text seen on the session's plays (a session belongs
+    to one user). Counting distinct songs groups by (session, song) first, so no session's
+    songs are gathered into one list.
+    """
+    p = plays(events).select("session_id", "user_id", "song", start_time().alias("t"))
+    per_song = p.groupBy("session_id", "song").agg(
+        F.min("user_id").alias("user_id"), F.min("t").alias("first"), F.max("t").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return per_song.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.min("first").alias("first_play"),
+        F.max("last").alias("last_play"),
+        F.sum("n").cast("long").alias("plays"),
+        F.count("song").alias("songs"),
+    )
+
+
+def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return session_summaries(_log(spark, source_dir))
+
+
+SESSION_SUMMARY_SQL = f"""
+SELECT session_id, min(user_id) AS user_id, min({_PLAY_SECONDS}) AS first_play,
+       max({_PLAY_SECONDS}) AS last_play, count(*) AS plays, count(DISTINCT song) AS songs
+FROM play_log WHERE page = 'NextSong' GROUP BY session_id
+"""
