@@ -65,6 +65,48 @@ def orphans(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str
     )
 
 
+def key_findings(table: str, df: DataFrame, key: str | None, required: Sequence[str]) -> DataFrame:
+    """Duplicate-key and missing-value findings of one table in a single aggregation pass.
+
+    With a ``key``, rows are first counted per key value (partial aggregation, so a hot key
+    is combined map-side) together with per-key null counts; a second, tiny aggregation then
+    sums rows of keys held more than once and the nulls per column. Returns
+    (table_name, column_name, finding, n) rows with n > 0.
+    """
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(required)]
+    labels, totals = [], []
+    if key is not None:
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), *nulls)
+        totals.append(F.sum(F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(0)).alias("_dup"))
+        labels.append(("_dup", key, "duplicate_key"))
+        totals += [F.sum(f"_null_{i}").alias(f"_null_{i}") for i in range(len(required))]
+        summary = per_key.agg(*totals)
+    else:
+        summary = df.agg(*nulls)
+    labels += [(f"_null_{i}", c, "null_required") for i, c in enumerate(required)]
+    if not labels:
+        return df.sparkSession.createDataFrame([], FINDING_SCHEMA)
+    entries = F.array(*[
+        F.struct(F.lit(col).alias("column_name"), F.lit(kind).alias("finding"),
+                 F.coalesce(F.col(name), F.lit(0)).cast("long").alias("n"))
+        for name, col, kind in labels
+    ])
+    return summary.select(F.inline(entries)).where(F.col("n") > 0).select(
+        F.lit(table).alias("table_name"), "column_name", "finding", "n"
+    )
+
+
+def orphan_count(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
+    """Number of child rows whose non-null ``child_col`` has no parent, as one row (n).
+
+    Child rows are counted per key value first, so only distinct keys meet the parent keys.
+    """
+    per_key = child.where(F.col(child_col).isNotNull()).groupBy(child_col).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = parent.select(F.col(parent_col).alias("_parent_key")).distinct()
+    missing = per_key.join(keys, F.col(child_col) == F.col("_parent_key"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n"))
+
+
 def findings(table: str, finding: str, counts: DataFrame) -> DataFrame:
     """Label (column_name, n) counts as findings of one table and kind."""
     return counts.select(

@@ -194,25 +194,18 @@ def star_constraint_report(star: SalesStar) -> DataFrame:
     """Duplicate dimension keys, missing required values and fact keys without a dimension row.
 
     One row per (table, column, finding) with ``n`` offending rows; empty when consistent.
+    Each dimension is checked in one aggregation pass; fact keys are counted per value
+    before they meet the dimension keys.
     """
     tables = star.tables()
-    parts = []
-    for name, key in DIMENSION_KEYS.items():
-        dups = V.duplicate_keys(tables[name].select(key), [key])
-        parts.append(
-            dups.agg(F.sum("n").cast("long").alias("n")).where(F.col("n") > 0).select(
-                F.lit(name).alias("table_name"), F.lit(key).alias("column_name"),
-                F.lit("duplicate_key").alias("finding"), "n",
-            )
-        )
-    for name, cols in REQUIRED.items():
-        parts.append(V.findings(name, "null_required", V.count_nulls(tables[name], cols)))
+    parts = [
+        V.key_findings(name, tables[name], DIMENSION_KEYS.get(name), REQUIRED[name])
+        for name in STAR_TABLES
+    ]
     for fact_col, dim_name in FACT_REFERENCES.items():
-        missing = V.orphans(
-            star.fact_sales.select(fact_col), tables[dim_name], fact_col, DIMENSION_KEYS[dim_name]
-        )
+        missing = V.orphan_count(star.fact_sales, tables[dim_name], fact_col, DIMENSION_KEYS[dim_name])
         parts.append(
-            missing.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0).select(
+            missing.where(F.col("n") > 0).select(
                 F.lit("fact_sales").alias("table_name"), F.lit(fact_col).alias("column_name"),
                 F.lit("orphan").alias("finding"), "n",
             )
