@@ -90,7 +90,7 @@ def schema_conformance(spark: SparkSession, source_dir: str, tables=ALL_TABLES)
     )
 
 
-# ---- DuckDB reference SQL over the source tables, as tests of the jobs above -----------
+# ---- DuckDB SQL stating the same results over the source tables, used as tests ------
 
 CHECK_UNIQUE_KEY_SQL = """
 SELECT session_id, item_in_session, count(*) AS n FROM play_log

@@ -385,7 +385,7 @@ def olap_dice(
     return slice_dice(saved_star(spark, source_dir), ratings, days, cities, k)
 
 
-# ---- DuckDB reference SQL over the source tables, as tests of the jobs above -----------
+# ---- DuckDB SQL stating the same results over the source tables, used as tests ------
 
 _FACT_CTE = """
 fact AS (

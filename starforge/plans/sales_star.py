@@ -325,7 +325,7 @@ def sales_star_constraint_report(spark: SparkSession, source_dir: str) -> DataFr
     return star_constraint_report(build_sales_star(_rental(spark, source_dir)))
 
 
-# ---- DuckDB reference SQL over the source tables, as tests of the jobs above -----------
+# ---- DuckDB SQL stating the same results over the source tables, used as tests ------
 
 DIM_DATE_SQL = """
 SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS date,

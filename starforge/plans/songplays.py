@@ -348,7 +348,7 @@ def songplay_star_constraint_report(spark: SparkSession, source_dir: str) -> Dat
     )
 
 
-# ---- DuckDB reference SQL over the source tables, as tests of the jobs above -----------
+# ---- DuckDB SQL stating the same results over the source tables, used as tests ------
 
 _PLAY_SECONDS = "make_timestamp((ts // 1000) * 1000000)"
 

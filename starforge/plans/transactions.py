@@ -194,7 +194,7 @@ def transaction_details(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# ---- DuckDB reference SQL over the source tables, as tests of the jobs above -----------
+# ---- DuckDB SQL stating the same results over the source tables, used as tests ------
 
 _BASKETS_CTE = """
 rentals AS (

@@ -1,7 +1,7 @@
 """Append matched plays to the play fact as log files arrive.
 
-A stream-static join matches each micro-batch's plays against the static song catalog (the
-same exact title and artist match as the batch fact). Each batch numbers its rows gaplessly
+Each micro-batch's plays are joined to the static song catalog with the same exact title and
+artist match as the batch fact. Each batch numbers its rows gaplessly
 from ``batch_id * 2^40`` and overwrites its own folder, so ids stay unique across batches and
 a replayed batch rewrites the same rows.
 """
