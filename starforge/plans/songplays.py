@@ -21,6 +21,7 @@ from starforge.operators import validate as V
 from starforge.operators.keyed import last_write_wins
 from starforge.operators.keys import surrogate_keys
 from starforge.operators.olap import top_k
+from starforge.operators.skew import split_hot_key_join
 from starforge.sources.catalog import read_table
 
 SONGPLAY_COLUMNS = (
@@ -76,12 +77,15 @@ def start_time(ts: str = "ts") -> F.Column:
     return epoch_ms_to_timestamp(F.col(ts))
 
 
-def matched_plays(events: DataFrame, songs: DataFrame, strict: bool = False) -> DataFrame:
+def matched_plays(
+    events: DataFrame, songs: DataFrame, strict: bool = False, hot_song_rows: int = 1_000_000
+) -> DataFrame:
     """Plays joined to catalog rows on exact (title, artist name) and, if strict, duration.
 
-    The join is a shuffle equi-join on the text keys. A very popular song concentrates its
-    plays on one key; adaptive execution splits such a skewed partition of the play side and
-    replicates the matching catalog rows, so no task receives a hot key's plays whole.
+    A very popular song concentrates its plays on one join key. Songs with at least
+    ``hot_song_rows`` plays are split off and joined against a broadcast of just their
+    catalog rows; all other plays take an ordinary shuffle join (see
+    :func:`starforge.operators.skew.split_hot_key_join`).
     """
     p = plays(events).select(
         "ts", "user_id", "level", "session_id", "location", "user_agent", "song", "artist", "length"
@@ -90,10 +94,11 @@ def matched_plays(events: DataFrame, songs: DataFrame, strict: bool = False) ->
         F.col("title").alias("_title"), F.col("artist_name").alias("_artist"),
         F.col("duration").alias("_duration"), "song_id", "artist_id",
     )
-    cond = (p["song"] == s["_title"]) & (p["artist"] == s["_artist"])
+    play_keys, song_keys = ["song", "artist"], ["_title", "_artist"]
     if strict:
-        cond = cond & (p["length"] == s["_duration"])
-    return p.join(s, cond, "inner").select(
+        play_keys, song_keys = play_keys + ["length"], song_keys + ["_duration"]
+    joined = split_hot_key_join(p, s, play_keys, song_keys, min_rows=hot_song_rows)
+    return joined.select(
         start_time().alias("start_time"),
         user_id_number("user_id").alias("user_id"),
         "level", "song_id", "artist_id", "session_id", "location", "user_agent",
