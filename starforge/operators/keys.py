@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.session import ensure_checkpointing
+
 _ROW_BITS = 33  # monotonically_increasing_id packs (partition << 33) | row-in-partition
 
 
@@ -37,6 +39,7 @@ def surrogate_keys(
     open but still unique and gapless, and no shuffle is needed.
     """
     spark = df.sparkSession
+    ensure_checkpointing(spark)
     if order:
         n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)

@@ -38,3 +38,13 @@ def stable_work_dir(spark: SparkSession, label: str, *parts: str) -> str:
     """
     key = uuid.uuid5(uuid.NAMESPACE_URL, "|".join(parts)).hex[:16]
     return f"{work_root(spark)}/starforge/{label}-{key}"
+
+
+def ensure_checkpointing(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` write under the configured shared folder.
+
+    When the session names ``spark.checkpoint.dir`` but its context has no checkpoint folder
+    yet, the context is pointed at that same folder.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_root(spark))
