@@ -34,8 +34,22 @@ def relative_path(path: Column, root: str) -> Column:
 # ---- CSV --------------------------------------------------------------------------------
 
 
-def _csv_field(c: str) -> Column:
-    text = F.col(c).cast("string")
+def double_text(value: Column) -> Column:
+    """A double as plain decimal text (1770526848581.0 rather than 1.770526848581E12).
+
+    Spark's own text form of large or small doubles uses an exponent. The shortest digits
+    are kept; values whose plain form would not read back to the same double (very small
+    magnitudes, NaN, infinities) keep Spark's text.
+    """
+    spark_text = value.cast("string")
+    exact = spark_text.try_cast("decimal(38,18)")
+    plain = F.regexp_replace(F.regexp_replace(exact.cast("string"), "0+$", ""), r"\.$", ".0")
+    same = exact.isNotNull() & (exact.cast("double") == value)
+    return F.when(same, plain).otherwise(spark_text)
+
+
+def _csv_field(c: str, dtype: T.DataType | None = None) -> Column:
+    text = double_text(F.col(c)) if isinstance(dtype, T.DoubleType) else F.col(c).cast("string")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.isNull(), F.lit("")).otherwise(quoted)
 
@@ -43,12 +57,14 @@ def _csv_field(c: str) -> Column:
 def write_quoted_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV: header, every field quoted, inner quotes doubled, null as empty.
 
+    Doubles are written in plain decimal form (see :func:`double_text`).
+
     Lines are formatted with built-in string functions and written with the text writer;
     each task writes one file and puts the header before its first line. The writer's own
     CSV quoting cannot tell null from '' when every field is quoted, hence the formatting.
     """
     header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
-    line = F.concat_ws(",", *[_csv_field(c) for c in df.columns])
+    line = F.concat_ws(",", *[_csv_field(f.name, f.dataType) for f in df.schema.fields])
     pid = F.spark_partition_id().cast("long")
     first = (F.monotonically_increasing_id() - F.shiftleft(pid, 33)) == 0
     text = F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line)
