@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,19 +139,36 @@ def read_numbered_lines(spark: SparkSession, path: str | Sequence[str]) -> DataF
     """Lines of every file under ``path`` (a folder or a list of files) numbered from 1:
     (file_path, line_number, line).
 
-    Each file is read whole by one task and split into lines, because line numbers need
-    the file's order; log files are small shards, and the work is spread across files.
-    Blank lines are numbered but not returned.
+    Files are read as ordinary splittable text, so a large file is spread over many tasks.
+    Line numbers are assembled like gapless keys: each file split counts its lines (one
+    small row per split), a running sum over the splits of a file gives each split's first
+    line number, and every line adds its position inside its split. Blank lines are numbered
+    but not returned.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    files = spark.read.option("recursiveFileLookup", True).text(paths, wholetext=True)
-    lines = files.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
+    raw = (
+        spark.read.option("recursiveFileLookup", True).text(paths)
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("line"),
+        )
     )
-    return lines.select(
-        "file_path", (F.col("pos") + 1).cast("long").alias("line_number"), "line"
-    ).where(F.trim(F.col("line")) != F.lit(""))
+    splits = raw.groupBy("file_path", "_block").agg(
+        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
+    )
+    before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_path", "_block", "_first_row",
+        F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset"),
+    )
+    numbered = raw.join(offsets, ["file_path", "_block"]).select(
+        "file_path",
+        (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast("long").alias("line_number"),
+        "line",
+    )
+    return numbered.where(F.trim(F.col("line")) != F.lit(""))
 
 
 def json_object_text(line: Column) -> Column:

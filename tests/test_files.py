@@ -68,3 +68,20 @@ def test_file_inventory_skips_empty_and_other_patterns(spark, scratch):
     open(os.path.join(root, "y", "empty.json"), "w").close()
     got = [(r.path, r.bytes) for r in files.file_inventory(spark, root).collect()]
     assert got == [("x/a.json", 3)]
+
+
+def test_line_numbers_across_file_splits(spark, scratch):
+    root = os.path.join(scratch, "split")
+    expect = []
+    for f in range(3):
+        # Made-up lines, some blank, long enough that each file spans several splits.
+        lines = [f'{{"f": {f}, "i": {i}, "pad": "{"x" * (i % 40)}"}}' if i % 17 else "" for i in range(1, 400)]
+        _write_lines(os.path.join(root, f"sub{f}", f"file{f}.json"), lines)
+        expect += [(f"file{f}.json", i + 1, line) for i, line in enumerate(lines) if line.strip()]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        got = [(r.file_path.rsplit("/", 1)[1], r.line_number, r.line) for r in files.read_numbered_lines(spark, root).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(got) == sorted(expect)
