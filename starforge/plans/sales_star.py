@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge import __version__
 from starforge.functions.calendar import calendar_parts, date_key, is_weekend
 from starforge.operators import validate as V
 from starforge.operators.keys import surrogate_keys
@@ -254,7 +255,7 @@ def saved_star(spark: SparkSession, source_dir: str, as_of=None) -> SalesStar:
     Queries on the star read these saved tables instead of rebuilding it each time. The fact
     is written last, so its presence means the star is complete.
     """
-    path = stable_work_dir(spark, "sales_star", source_dir, str(as_of))
+    path = stable_work_dir(spark, "sales_star", source_dir, str(as_of), __version__)
     try:
         return read_star(spark, path)
     except AnalysisException:
@@ -307,7 +308,7 @@ def sales_star_load(spark: SparkSession, source_dir: str, as_of=None) -> DataFra
 
     Returns the saved fact table.
     """
-    path = stable_work_dir(spark, "sales_star", source_dir, str(as_of))
+    path = stable_work_dir(spark, "sales_star", source_dir, str(as_of), __version__)
     return load_sales_star(_rental(spark, source_dir), path, as_of).fact_sales
 
 
