@@ -228,17 +228,29 @@ def parse_log_by_name(lines: DataFrame, keys: Mapping[str, str] = LOG_KEYS) -> D
     staging columns. Each line is parsed once.
     """
     obj = json_object_text(F.col("line"))
-    with_obj = lines.withColumn("_obj", obj).withColumn("_lobj", lower_case_keys(F.col("_obj")))
-    texts = {
-        name: F.when(F.col("_lobj").isNotNull(), F.try_element_at(F.col("_lobj"), F.lit(key.lower())))
-        .otherwise(value_by_key(F.col("_obj"), key))
-        for name, key in keys.items()
-    }
+    expected = F.array(*[F.lit(k) for k in keys.values()])
+    # Lines whose keys are all spelled as expected take plain map lookups; only the others
+    # pay for matching keys ignoring case.
+    exact = F.size(F.array_except(F.map_keys(F.col("_obj")), expected)) == 0
+    with_obj = (
+        lines.withColumn("_obj", obj)
+        .withColumn("_exact", F.coalesce(exact, F.lit(False)))
+        .withColumn("_lobj", F.when(~F.col("_exact"), lower_case_keys(F.col("_obj"))))
+    )
+
+    def text(key: str) -> Column:
+        return (
+            F.when(F.col("_exact"), F.try_element_at(F.col("_obj"), F.lit(key)))
+            .when(F.col("_lobj").isNotNull(), F.try_element_at(F.col("_lobj"), F.lit(key.lower())))
+            .otherwise(value_by_key(F.col("_obj"), key))
+        )
+
+    texts = {name: text(key) for name, key in keys.items()}
     with_raw = with_obj.select(
         "*",
         F.col("_obj").isNotNull().alias("_parsed"),
         F.struct(*[t.alias(n) for n, t in texts.items()]).alias("_raw"),
-    ).drop("_obj", "_lobj")
+    ).drop("_obj", "_exact", "_lobj")
     raw = {name: F.col(f"_raw.{name}") for name in keys}
     typed, checks = typed_log_columns(raw)
     bad_type = F.lit(False)
