@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from starforge.operators import validate as V
 from starforge.plans.songplays import build_users
 from starforge.sources.catalog import ALL_TABLES, read_table, read_tables
+from starforge.sources.files import LOG_WIDTHS
 
-# Declared widths, in characters, of the staged log's text columns.
-LOG_WIDTHS = {"first_name": 25, "last_name": 25, "gender": 1, "level": 4, "auth": 10, "method": 4}
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

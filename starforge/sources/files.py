@@ -116,6 +116,10 @@ LOG_COLUMNS: dict[str, str] = {
     "session_id": "bigint", "song": "string", "status": "smallint", "ts": "bigint",
     "user_agent": "string", "user_id": "bigint",
 }
+# Declared widths, in characters, of the staged log's text columns.
+LOG_WIDTHS: dict[str, int] = {
+    "first_name": 25, "last_name": 25, "gender": 1, "level": 4, "auth": 10, "method": 4,
+}
 # Keys of the client's JSON log lines, matched to staging columns ignoring case.
 LOG_KEYS: dict[str, str] = {
     "artist": "artist", "auth": "auth", "first_name": "firstName", "gender": "gender",
