@@ -156,10 +156,15 @@ def time_rows(events: DataFrame) -> DataFrame:
     )
 
 
+def number_time_rows(rows: DataFrame, start: int = 0) -> DataFrame:
+    """Time rows numbered with ``time_id`` from ``start`` in start-time order."""
+    ordered = surrogate_keys(rows, "time_id", order=["start_time"], start=start)
+    return ordered.select("time_id", "start_time", "hour", "day", "week", "month", "year", "weekday")
+
+
 def build_time(events: DataFrame, start: int = 0) -> DataFrame:
     """One row per distinct second with a play, matched or not, with ``time_id`` from ``start``."""
-    ordered = surrogate_keys(time_rows(events), "time_id", order=["start_time"], start=start)
-    return ordered.select("time_id", "start_time", "hour", "day", "week", "month", "year", "weekday")
+    return number_time_rows(time_rows(events), start)
 
 
 @dataclass(frozen=True)
