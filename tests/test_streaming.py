@@ -49,6 +49,11 @@ def test_keyed_upsert_late_rows_never_overwrite(spark, scratch):
     keyed_upsert.start_keyed_upsert(spark, root, out, os.path.join(out, "_cp")).awaitTermination()
     got = sorted((r.item_in_session, r.ts, r.level) for r in keyed_upsert.current_table(spark, out).collect())
     assert got == [(0, 2000, "paid"), (1, 20, "paid")]
+    keyed_upsert.compact(spark, out)
+    _write(root, "b3.json", [json.dumps(_event(1, 1, 15, level="free")), json.dumps(_event(1, 2, 5))])
+    keyed_upsert.start_keyed_upsert(spark, root, out, os.path.join(out, "_cp")).awaitTermination()
+    got = sorted((r.item_in_session, r.ts, r.level) for r in keyed_upsert.current_table(spark, out).collect())
+    assert got == [(0, 2000, "paid"), (1, 20, "paid"), (2, 5, "paid")]
 
 
 def test_songplays_append_ids_unique_across_batches(spark, scratch):
