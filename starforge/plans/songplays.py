@@ -471,3 +471,39 @@ SELECT session_id, min(user_id) AS user_id, min({_PLAY_SECONDS}) AS first_play,
        max({_PLAY_SECONDS}) AS last_play, count(*) AS plays, count(DISTINCT song) AS songs
 FROM play_log WHERE page = 'NextSong' GROUP BY session_id
 """
+
+
+# Case-insensitive, trailing-space-insensitive comparison under which canonically equivalent
+# Unicode spellings (composed or decomposed accents) are equal.
+LOOSE_TEXT = "UNICODE_CI_RTRIM"
+
+
+def artist_text_variants(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Play artist texts that match no catalog artist name exactly but match one loosely.
+
+    These are the plays the exact title-and-artist match drops because of case, trailing
+    spaces or Unicode form. Plays are counted per artist text first; the distinct texts
+    then meet the distinct catalog names in a collation-aware equi-join.
+    """
+    per_artist = plays(events).where(F.col("artist").isNotNull()).groupBy("artist").agg(
+        F.count(F.lit(1)).alias("plays")
+    )
+    names = songs.select(F.col("artist_name").alias("name")).where(F.col("name").isNotNull()).distinct()
+    unmatched = per_artist.join(names, per_artist["artist"] == names["name"], "left_anti")
+    loose = F.collate(F.col("artist"), LOOSE_TEXT) == F.collate(F.col("name"), LOOSE_TEXT)
+    return unmatched.join(names, loose, "inner").select("artist", "name", "plays")
+
+
+def artist_name_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return artist_text_variants(_log(spark, source_dir), _catalog(spark, source_dir))
+
+
+ARTIST_NAME_MISMATCHES_SQL = """
+WITH per_artist AS (
+  SELECT artist, count(*) AS plays FROM play_log
+  WHERE page = 'NextSong' AND artist IS NOT NULL GROUP BY artist),
+names AS (SELECT DISTINCT artist_name AS name FROM song_catalog WHERE artist_name IS NOT NULL),
+unmatched AS (SELECT * FROM per_artist WHERE artist NOT IN (SELECT name FROM names))
+SELECT u.artist, n.name, u.plays FROM unmatched u JOIN names n
+  ON lower(rtrim(nfc_normalize(u.artist), ' ')) = lower(rtrim(nfc_normalize(n.name), ' '))
+"""
