@@ -21,6 +21,7 @@ from starforge.operators import validate as V
 from starforge.operators.keyed import last_write_wins
 from starforge.operators.keys import surrogate_keys
 from starforge.operators.olap import top_k
+from starforge.operators.runs import value_runs
 from starforge.operators.skew import split_hot_key_join
 from starforge.sources.catalog import read_table
 
@@ -507,3 +508,38 @@ unmatched AS (SELECT * FROM per_artist WHERE artist NOT IN (SELECT name FROM nam
 SELECT u.artist, n.name, u.plays FROM unmatched u JOIN names n
   ON lower(rtrim(nfc_normalize(u.artist), ' ')) = lower(rtrim(nfc_normalize(n.name), ' '))
 """
+
+
+def level_runs(events: DataFrame) -> DataFrame:
+    """Per logged-in user, the consecutive stretches of plays on one level, in play order.
+
+    Play order is (ts, file_name, level); rows tied on all three share their level, so the
+    runs do not depend on how ties fall. A user with a large share of all plays is spread
+    over many tasks (see :func:`starforge.operators.runs.value_runs`).
+    """
+    p = logged_in(plays(events)).select(
+        user_id_number("user_id").alias("user_id"), "ts", "file_name", "level"
+    )
+    return value_runs(p, "user_id", ["ts", "file_name", "level"], "level")
+
+
+def user_level_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return level_runs(_log(spark, source_dir))
+
+
+USER_LEVEL_RUNS_SQL = """
+WITH p AS (
+  SELECT TRY_CAST(user_id AS BIGINT) AS user_id, ts, file_name, level FROM play_log
+  WHERE page = 'NextSong' AND user_id IS NOT NULL AND user_id <> ''),
+c AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND (lag(level) OVER w IS NOT DISTINCT FROM level)
+                 THEN 0 ELSE 1 END AS chg
+  FROM p WINDOW w AS (PARTITION BY user_id ORDER BY ts, file_name, level)),
+r AS (
+  SELECT *, sum(chg) OVER (PARTITION BY user_id ORDER BY ts, file_name, level
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM c)
+SELECT user_id, CAST(run AS BIGINT) AS run, any_value(level) AS level, min(ts) AS first_ts,
+       max(ts) AS last_ts, count(*) AS rows
+FROM r GROUP BY user_id, run
+"""

@@ -59,3 +59,35 @@ def test_play_matching_with_hot_songs_split(spark):
         plain = sorted(map(tuple, matched_plays(events, songs, strict, hot_song_rows=10**9).collect()))
         split = sorted(map(tuple, matched_plays(events, songs, strict, hot_song_rows=50).collect()))
         assert plain == split and len(plain) > 200
+
+
+def test_value_runs_across_many_slices_match_a_direct_scan(spark):
+    import random
+
+    from starforge.operators.runs import value_runs
+
+    rnd = random.Random(7)
+    rows = []
+    for key, n in (("hot", 3000), ("a", 40), ("b", 1), ("c", 25)):
+        level = "free"
+        for i in range(n):
+            if rnd.random() < 0.05:
+                level = rnd.choice(["free", "paid", None])
+            rows.append((key, i, level))
+    df = spark.createDataFrame(rows, "k string, t long, v string")
+    got = sorted(
+        (r.k, r.run, r.v, r.first_t, r.last_t, r.rows)
+        for r in value_runs(df, "k", ["t"], "v", num_partitions=17).collect()
+    )
+    want = []
+    for key in ("hot", "a", "b", "c"):
+        seq = [r for r in rows if r[0] == key]
+        run, start = 0, None
+        for i, (_, t, v) in enumerate(seq):
+            if i == 0 or v != seq[i - 1][2]:
+                if start is not None:
+                    want.append((key, run, start[1], start[0], seq[i - 1][1], i - start[2]))
+                run += 1
+                start = (t, v, i)
+        want.append((key, run, start[1], start[0], seq[-1][1], len(seq) - start[2]))
+    assert got == sorted(want)
