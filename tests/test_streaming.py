@@ -66,3 +66,30 @@ def test_songplays_append_ids_unique_across_batches(spark, scratch):
     assert rows.count() == 12
     assert rows.select("songplay_id").distinct().count() == 12
     assert rows.where(F.col("song_id") != "SO1").count() == 0
+
+
+def test_incremental_load_resumes_a_stopped_run_without_duplicates(spark, scratch):
+    from starforge.plans import songplay_loads
+
+    logs, songs_root, out = (os.path.join(scratch, p) for p in ("logs", "songs", "star"))
+    # Made-up camel-case log lines and one song file.
+    camel = {"first_name": "firstName", "last_name": "lastName", "item_in_session": "itemInSession",
+             "session_id": "sessionId", "user_agent": "userAgent", "user_id": "userId"}
+
+    def line(session, item, ts):
+        return json.dumps({camel.get(k, k): v for k, v in _event(session, item, ts).items()})
+
+    _write(songs_root, "A/s1.json", [json.dumps({"num_songs": 1, "artist_id": "AR1", "artist_name": "A",
+                                                  "song_id": "SO1", "title": "S", "duration": 200.5, "year": 0})])
+    _write(logs, "d1/a.json", [line(1, i, 1000 + i) for i in range(3)])
+    songplay_loads.incremental_load(spark, logs, songs_root, out)
+    _write(logs, "d2/b.json", [line(2, i, 2000 + i) for i in range(4)])
+    songplay_loads.start_run(spark, logs, out)  # stops after recording its files
+    _write(logs, "d3/c.json", [line(3, i, 3000 + i) for i in range(2)])
+    plays = songplay_loads.incremental_load(spark, logs, songs_root, out)
+    again = songplay_loads.incremental_load(spark, logs, songs_root, out)
+    for df in (plays, again):
+        rows = df.collect()
+        assert len(rows) == 9
+        assert len({r.songplay_id for r in rows}) == 9
+        assert sorted(r.session_id for r in rows) == [1] * 3 + [2] * 4 + [3] * 2
