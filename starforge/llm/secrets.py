@@ -132,7 +132,7 @@ def redact_secrets(docs: DataFrame, table: list[float], mark: str = "[secret]")
 
     All columns stay, and so do null texts. ``n_chars``, where present, follows the new text.
     """
-    found = find_secrets(docs.withColumn("_was_null", F.col("text").isNull()), table)
+    found = find_secrets(docs.select(F.struct(*docs.columns).alias("row"), "text"), table)
 
     def step(state: Column, span: Column) -> Column:
         between = F.substr("text", state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
@@ -141,12 +141,13 @@ def redact_secrets(docs: DataFrame, table: list[float], mark: str = "[secret]")
 
     rest = lambda s: F.concat(s["out"], F.substr("text", s["at"] + 1, F.length("text")))
     clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
-    changed = F.when(F.size("spans") > 0, clean).when(~F.col("_was_null"), F.col("text"))
-    out = found.withColumn("text", changed)
+    has_secret = F.size("spans") > 0
+    found = found.withColumn("clean", F.when(has_secret, clean))
+    changed = {"text": F.when(has_secret, F.col("clean")).otherwise(F.col("row.text"))}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        length = F.length("clean").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(has_secret, length).otherwise(F.col("row.n_chars"))
+    return found.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def _listed(spans: str) -> Column:
@@ -158,9 +159,10 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets of every document of the ``documents`` table, counted and listed by position."""
     docs = read_table(spark, source_dir, "documents")
     found = find_secrets(docs, train_ratio_table(labelled_strings(docs)))
-    counts = [
-        F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)
-    ]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
     return found.select(
-        "doc_id", *counts, F.sha2(_listed("base_spans"), 256).alias("base_sha256"), _listed("spans").alias("spans")
+        "doc_id", count(0), count(1), count(2), F.sha2(_listed("base_spans"), 256).alias("base_sha256"), _listed("spans").alias("spans")
     )
