@@ -27,8 +27,8 @@ from starforge.sources.catalog import read_table
 LENGTH = 100
 PIECE = 32  # a power of two, under LENGTH
 STEPS = (5, 10, 20, 40, 80, LENGTH)  # lengths that suffixes are sorted by, each at most twice the last
-BLOCK = 1 << 22  # bytes of text whose pieces are hashed at once
-SHARD = 1 << 21  # bytes of a suffix array; two ranks and a position then fit into 63 bits
+BLOCK = 1 << 20  # bytes of text whose pieces are hashed at once
+SHARD = 1 << 20  # bytes of a suffix array; two ranks and a position then fit into 63 bits
 
 
 def _column(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -151,8 +151,8 @@ def equal_strings(text: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.nd
             at = at[~(alone[at] | alone[at + shift])]
             key = rank[at] * (SHARD if small else size) + rank[at + shift]
         if small:
-            packed = np.sort(key << 21 | at)
-            order, key = packed & (SHARD - 1), packed >> 21
+            packed = np.sort(key * SHARD + at)
+            order, key = packed % SHARD, packed // SHARD
         else:
             by = np.argsort(key, kind="stable")
             order, key = at[by], key[by]
@@ -266,7 +266,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     pa.array(start[some]), pa.array([data[a : a + n + LENGTH - 1] for a, n in zip(low[some], count[some])], pa.binary()),
                 ], names=["piece", "doc_id", "start", "text"])
 
-    moved = by_id.join(of_doc, "doc_id").mapInArrow(cut, "piece long, doc_id long, start long, text binary")
+    # a left join like the one at the end, so that both read one shuffle of the texts
+    moved = by_id.join(of_doc, "doc_id", "left").mapInArrow(cut, "piece long, doc_id long, start long, text binary")
     order = ["piece", "doc_id", "start"]
     ranges = moved.repartition("piece").sortWithinPartitions(*order).mapInArrow(find_repeats, "doc_id long, low long, high long")
     removed = ranges.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("ranges"))
