@@ -14,9 +14,15 @@ def is_blank(text: Column) -> Column:
 def text_to_number(text: Column, data_type: str) -> Column:
     """Convert text to a number type; empty text gives null, unconvertible text gives null.
 
+    A whole number in any spelling ("39", "39.0", "3.9E1") converts to an integer type that holds it.
+
     Callers that must tell "unconvertible" from "missing" compare the result with the input:
     a non-blank input whose conversion is null is a type error.
     """
-    return F.when(text == F.lit(""), F.lit(None).cast(data_type)).otherwise(
-        text.try_cast(data_type)
-    )
+    value = text.try_cast(data_type)
+    if data_type in ("smallint", "short", "int", "integer", "bigint", "long"):
+        exact = text.try_cast("decimal(38,10)")
+        value = F.coalesce(value, F.when(exact == F.floor(exact), exact.try_cast(data_type)))
+        # casting text to an integer drops a fraction
+        value = F.when(text.contains(".") & (exact != F.floor(exact)), None).otherwise(value)
+    return F.when(text == F.lit(""), F.lit(None).cast(data_type)).otherwise(value)

@@ -6,8 +6,7 @@ is unique but has gaps and depends on partitioning. Instead:
 1. Optionally range-partition and sort on the requested total order.
 2. Materialize with a reliable ``checkpoint()`` so partition contents and order are fixed
    (range bounds are sampled, so recomputing could move rows between partitions).
-3. Count rows per partition (one small row per partition reaches the driver: its size is
-   bounded by the partition count, not by the data).
+3. Count rows per partition and take running sums: one small row per partition, broadcast.
 4. Add each partition's starting offset to the row's position inside its partition.
 
 Steps 3 and 4 are narrow: no shuffle after the optional range exchange.
@@ -15,6 +14,7 @@ Steps 3 and 4 are narrow: no shuffle after the optional range exchange.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -49,15 +49,9 @@ def surrogate_keys(
         "_sk_pos",
         F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS),
     )
-    counts = positioned.groupBy("_sk_part").count().collect()
-    offsets, running = {}, start
-    for row in sorted(counts, key=lambda r: r["_sk_part"]):
-        offsets[row["_sk_part"]] = running
-        running += row["count"]
-    offset_expr = F.lit(None).cast("long")
-    if offsets:
-        offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-        offset_expr = F.element_at(offset_map, F.col("_sk_part"))
-    return positioned.select(
-        (offset_expr + F.col("_sk_pos")).cast("long").alias(name), *fixed.columns
+    counts = positioned.groupBy("_sk_part").count().orderBy("_sk_part").collect()
+    starts = itertools.accumulate((r["count"] for r in counts), initial=start)
+    offsets = spark.createDataFrame([(r["_sk_part"], at) for r, at in zip(counts, starts)], "_sk_part int, _sk_start long")
+    return positioned.join(F.broadcast(offsets), "_sk_part").select(
+        (F.col("_sk_start") + F.col("_sk_pos")).cast("long").alias(name), *fixed.columns
     )

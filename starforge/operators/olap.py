@@ -9,6 +9,7 @@ expands only those pre-aggregated rows. The result is identical and the fact is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,16 @@ def grouping_sets_sum(
     """
     fine = df.groupBy(*dims).agg(F.sum(F.col(measure).cast(MONEY)).alias("_m"))
     gid = F.grouping_id(*dims).cast("int").alias("grouping_id")
-    grouped = fine.groupingSets([[F.col(c) for c in s] for s in sets], *dims)
-    return grouped.agg(gid, F.sum("_m").cast(MONEY).alias(out))
+    partial = [s for s in sets if len(s)]
+    total = fine.agg(F.sum("_m").cast(MONEY).alias(out)).select(
+        *[F.lit(None).cast(fine.schema[d].dataType).alias(d) for d in dims],
+        F.lit(2 ** len(dims) - 1).alias("grouping_id"), out,
+    )  # aggregated on its own, it has a row for an empty table too
+    totals = [total] * (len(sets) - len(partial))
+    if partial:
+        grouped = fine.groupingSets([[F.col(c) for c in s] for s in partial], *dims)
+        totals.insert(0, grouped.agg(gid, F.sum("_m").cast(MONEY).alias(out)))
+    return reduce(DataFrame.unionAll, totals)
 
 
 def rollup_sets(dims: Sequence[str]) -> list[list[str]]:

@@ -20,8 +20,8 @@ from starforge import __version__
 from starforge.functions.calendar import calendar_parts, date_key, is_weekend
 from starforge.operators import validate as V
 from starforge.operators.keys import surrogate_keys
-from starforge.session import stable_work_dir
-from starforge.sources.catalog import read_tables
+from starforge.session import new_work_dir, stable_work_dir
+from starforge.sources.catalog import RENTAL_TABLES, read_tables
 
 STAR_TABLES = ("dim_date", "dim_customer", "dim_movie", "dim_store", "fact_sales")
 
@@ -249,18 +249,28 @@ def load_sales_star(tables: dict[str, DataFrame], path: str, as_of=None) -> Sale
     return read_star(tables["payment"].sparkSession, path)
 
 
+def source_state(spark: SparkSession, source_dir: str, names=RENTAL_TABLES) -> str:
+    """Changes whenever a file of the named tables does: paths, sizes and modification times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        [f"{source_dir.rstrip('/')}/{name}.parquet" for name in names]
+    )
+    return str(tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()))
+
+
 def saved_star(spark: SparkSession, source_dir: str, as_of=None) -> SalesStar:
-    """The star saved for ``source_dir``, building and saving it on first use.
+    """The star saved for the present files of ``source_dir``, building and saving it on first use.
 
-    Queries on the star read these saved tables instead of rebuilding it each time. The fact
-    is written last, so its presence means the star is complete.
+    Changed files get a star of their own, and the old one stays for queries that still read it.
+    The fact is written last, so its presence means the star is complete. Findings of
+    :func:`star_constraint_report` don't stop a query; only :func:`sales_star_load` refuses them.
     """
-    path = stable_work_dir(spark, "sales_star", source_dir, str(as_of), __version__)
+    path = stable_work_dir(spark, "sales_star", source_dir, str(as_of), __version__, source_state(spark, source_dir))
     try:
         return read_star(spark, path)
     except AnalysisException:
         # A missing table means the star has not been saved (or a save did not finish).
-        return load_sales_star(read_tables(spark, source_dir), path, as_of)
+        write_star(build_sales_star(_rental(spark, source_dir), as_of), path)
+        return read_star(spark, path)
 
 
 # ---- (spark, source_dir) entry points --------------------------------------------------
@@ -308,7 +318,7 @@ def sales_star_load(spark: SparkSession, source_dir: str, as_of=None) -> DataFra
 
     Returns the saved fact table.
     """
-    path = stable_work_dir(spark, "sales_star", source_dir, str(as_of), __version__)
+    path = new_work_dir(spark, "sales_star_load")
     return load_sales_star(_rental(spark, source_dir), path, as_of).fact_sales
 
 

@@ -22,7 +22,7 @@ from starforge.operators.keyed import last_write_wins
 from starforge.operators.keys import surrogate_keys
 from starforge.operators.olap import top_k
 from starforge.operators.runs import value_runs
-from starforge.operators.skew import split_hot_key_join
+from starforge.operators.skew import salted_join
 from starforge.sources.catalog import read_table
 
 SONGPLAY_COLUMNS = (
@@ -78,15 +78,11 @@ def start_time(ts: str = "ts") -> F.Column:
     return epoch_ms_to_timestamp(F.col(ts))
 
 
-def matched_plays(
-    events: DataFrame, songs: DataFrame, strict: bool = False, hot_song_rows: int = 1_000_000
-) -> DataFrame:
+def matched_plays(events: DataFrame, songs: DataFrame, strict: bool = False) -> DataFrame:
     """Plays joined to catalog rows on exact (title, artist name) and, if strict, duration.
 
-    A very popular song concentrates its plays on one join key. Songs with at least
-    ``hot_song_rows`` plays are split off and joined against a broadcast of just their
-    catalog rows; all other plays take an ordinary shuffle join (see
-    :func:`starforge.operators.skew.split_hot_key_join`).
+    A very popular song concentrates its plays on one join key, so plays are spread by session and
+    time as well (see :func:`starforge.operators.skew.salted_join`).
     """
     p = plays(events).select(
         "ts", "user_id", "level", "session_id", "location", "user_agent", "song", "artist", "length"
@@ -98,7 +94,7 @@ def matched_plays(
     play_keys, song_keys = ["song", "artist"], ["_title", "_artist"]
     if strict:
         play_keys, song_keys = play_keys + ["length"], song_keys + ["_duration"]
-    joined = split_hot_key_join(p, s, play_keys, song_keys, min_rows=hot_song_rows)
+    joined = salted_join(p, s, play_keys, song_keys, spread_by=["session_id", "ts"])
     return joined.select(
         start_time().alias("start_time"),
         user_id_number("user_id").alias("user_id"),

@@ -28,7 +28,8 @@ _NO_NULL_TOKEN = "\u0001"
 def relative_path(path: Column, root: str) -> Column:
     """``path`` relative to ``root`` (scheme and root prefix removed)."""
     root_path = urlparse(root).path.rstrip("/") + "/"
-    return F.substring_index(path, root_path, -1)
+    at = F.position(F.lit(root_path), path)
+    return F.when(at > 0, F.substr(path, at + len(root_path))).otherwise(path)
 
 
 # ---- CSV --------------------------------------------------------------------------------

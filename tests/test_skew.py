@@ -1,10 +1,10 @@
-"""The hot-key split join equals the plain inner join, whatever the skew."""
+"""The salted join equals the plain inner join, whatever the skew."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starforge.operators.skew import hot_keys, split_hot_key_join
+from starforge.operators.skew import salted_join
 from starforge.plans.songplays import matched_plays
 
 
@@ -22,24 +22,20 @@ def _skewed(spark):
     return large, small
 
 
-def test_hot_keys_found_exactly(spark):
-    large, _ = _skewed(spark)
-    assert [r.key for r in hot_keys(large, ["key"], 500, 10).collect()] == ["hot"]
-
-
-def test_split_join_equals_plain_join(spark):
+def test_salted_join_equals_plain_join(spark):
     large, small = _skewed(spark)
     plain = large.join(small, large["key"] == small["skey"], "inner")
-    split = split_hot_key_join(large, small, ["key"], ["skey"], min_rows=500)
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
-    assert split.where(F.col("key") == "hot").count() == 2000
+    spread = salted_join(large, small, ["key"], ["skey"], spread_by=["v"])
+    assert spread.columns == plain.columns
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect()))
 
 
-def test_split_join_falls_back_when_hot_rows_exceed_the_broadcast_bound(spark):
+def test_salted_join_deals_rows_by_key_and_salt(spark):
     large, small = _skewed(spark)
-    plain = large.join(small, large["key"] == small["skey"], "inner")
-    split = split_hot_key_join(large, small, ["key"], ["skey"], min_rows=500, max_broadcast_rows=1)
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    joined = salted_join(large, small.hint("shuffle_hash"), ["key"], ["skey"], spread_by=["v"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(key" in line]
+    assert dealt and all("_salt" in line for line in dealt)
 
 
 def test_play_matching_with_hot_songs_split(spark):
@@ -56,9 +52,11 @@ def test_play_matching_with_hot_songs_split(spark):
         "title string, artist_name string, duration double, song_id string, artist_id string",
     )
     for strict in (False, True):
-        plain = sorted(map(tuple, matched_plays(events, songs, strict, hot_song_rows=10**9).collect()))
-        split = sorted(map(tuple, matched_plays(events, songs, strict, hot_song_rows=50).collect()))
-        assert plain == split and len(plain) > 200
+        found = matched_plays(events, songs, strict).groupBy("song_id").count().collect()
+        plays = events.where("song in ('s1', 's2', 'Hit')").groupBy("song").count().collect()
+        names = {"Hit": "SO1", "s1": "SO2", "s2": "SO3"}
+        wanted = {names[r.song]: r["count"] for r in plays if not (strict and r.song == "s1")}
+        assert {r.song_id: r["count"] for r in found} == wanted and wanted["SO1"] == 200
 
 
 def test_value_runs_across_many_slices_match_a_direct_scan(spark):
