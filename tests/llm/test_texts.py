@@ -82,15 +82,15 @@ def test_quality_keeps_clean_texts_and_rejects_outliers(documents):
     assert quality.judge_quality(documents([(1, "a")]).limit(0)).count() == 0
 
 
-def test_secret_positions_and_redaction(documents):
+def test_secret_positions_and_redaction(spark, documents, sf0001):
     # made-up credentials
     texts = [
         'é password = "abcdef1" and token: abc', "AKIA" + "A1" * 8 + " AKIASHORT", "x" + "0f" * 12 + "g", None, "",
         "password=token: abcdefgh", "key Zq8vK3xW9pL2mN7tR4yB6cD1 here",
     ]
     docs = documents(enumerate(texts))
-    words = documents([(i, "the quick brown fox jumps over some ordinary words") for i in range(1000)])
-    table = secrets.train_ratio_table(secrets.labelled_strings(words))
+    ordinary = spark.read.parquet(f"{sf0001}/documents.parquet")
+    table = secrets.train_ratio_table(secrets.labelled_strings(ordinary))
     found = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets.find_secrets(docs, table).collect()}
     assert found == {0: [(2, 0, 21)], 1: [(0, 1, 20)], 2: [(1, 2, 25)], 3: [], 4: [], 5: [], 6: [(4, 3, 28)]}
     clean = secrets.redact_secrets(docs, table)
