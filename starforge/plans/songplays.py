@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -523,6 +523,22 @@ def user_level_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return level_runs(_log(spark, source_dir))
 
 
+def level_durations(events: DataFrame) -> DataFrame:
+    """Per user and level: number of stretches on it, and their total length in milliseconds.
+
+    A stretch lasts until the first play of the user's next one, the last stretch until the last play.
+    """
+    following = F.lead("first_ts").over(Window.partitionBy("user_id").orderBy("run"))
+    lasted = F.coalesce(following, F.col("last_ts")) - F.col("first_ts")
+    return level_runs(events).withColumn("lasted", lasted).groupBy("user_id", "level").agg(
+        F.count(F.lit(1)).alias("stretches"), F.sum("lasted").alias("duration_ms")
+    )
+
+
+def user_level_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return level_durations(_log(spark, source_dir))
+
+
 USER_LEVEL_RUNS_SQL = """
 WITH p AS (
   SELECT TRY_CAST(user_id AS BIGINT) AS user_id, ts, file_name, level FROM play_log
