@@ -336,8 +336,46 @@ def sales_star_constraint_report(spark: SparkSession, source_dir: str) -> DataFr
     return star_constraint_report(build_sales_star(_rental(spark, source_dir)))
 
 
+def payment_outcomes(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Payments and their amounts per month and outcome: in the star, or what keeps them out.
+
+    Payments are added up per rental and month before the joins, so those without a rental id are a
+    few rows by then.
+    """
+    paid = payment.groupBy(
+        "rental_id", F.year("payment_date").alias("year"), F.month("payment_date").alias("month")
+    ).agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
+    rentals = rental.select("rental_id", "inventory_id", F.lit(True).alias("rented"))
+    stock = inventory.select("inventory_id", F.lit(True).alias("stocked"))
+    outcome = (
+        F.when(F.col("rental_id").isNull(), "no_rental_id")
+        .when(F.col("rented").isNull(), "unknown_rental")
+        .when(F.col("stocked").isNull(), "unknown_inventory")
+        .otherwise("in_star")
+    )
+    found = paid.join(rentals, "rental_id", "left").join(stock, "inventory_id", "left")
+    return found.groupBy("year", "month", outcome.alias("outcome")).agg(
+        F.sum("payments").alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("amount")
+    )
+
+
+def sales_star_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much paid money reaches the sales fact each month, and why the rest is missing."""
+    t = read_tables(spark, source_dir, ("payment", "rental", "inventory"))
+    return payment_outcomes(t["payment"], t["rental"], t["inventory"])
+
+
 # ---- DuckDB SQL stating the same results over the source tables, used as tests ------
 
+SALES_STAR_COVERAGE_SQL = """
+SELECT CAST(year(payment_date) AS INTEGER) AS year, CAST(month(payment_date) AS INTEGER) AS month,
+       CASE WHEN p.rental_id IS NULL THEN 'no_rental_id' WHEN r.rental_id IS NULL THEN 'unknown_rental'
+            WHEN i.inventory_id IS NULL THEN 'unknown_inventory' ELSE 'in_star' END AS outcome,
+       count(*) AS payments, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
+FROM payment p LEFT JOIN rental r ON p.rental_id = r.rental_id
+LEFT JOIN inventory i ON r.inventory_id = i.inventory_id GROUP BY ALL
+"""
+
 DIM_DATE_SQL = """
 SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS date,
        CAST(year(d) AS SMALLINT) AS year, CAST(quarter(d) AS SMALLINT) AS quarter,

@@ -261,7 +261,7 @@ def detail_conflicts(artists: DataFrame) -> DataFrame:
 
 def approx_listeners(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct listeners per artist text (HyperLogLog++, relative error ``rsd``)."""
-    p = logged_in(plays(events))
+    p = logged_in(plays(events)).where("artist IS NOT NULL")
     return p.groupBy("artist").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners")
     )

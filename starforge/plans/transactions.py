@@ -109,7 +109,10 @@ def _sources(spark, source_dir):
 
 
 def _forms(spark, source_dir) -> NormalForms:
-    return normalize(build_baskets(_sources(spark, source_dir)))
+    """Normal forms of the baskets, which are built and saved once for all of them."""
+    folder = new_work_dir(spark, "baskets")
+    build_baskets(_sources(spark, source_dir)).write.parquet(folder)
+    return normalize(spark.read.parquet(folder))
 
 
 # ---- (spark, source_dir) entry points ---------------------------------------------------

@@ -140,40 +140,44 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Lines of every file under ``path`` (a folder or a list of files) numbered from 1:
-    (file_path, line_number, line).
+def read_placed_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Every line, blank ones too, of the files under ``path`` (a folder or a list of files):
+    (file_path, block, row, line).
 
     Files are read as ordinary splittable text, so a large file is spread over many tasks.
-    Line numbers are assembled like gapless keys: each file split counts its lines (one
-    small row per split), a running sum over the splits of a file gives each split's first
-    line number, and every line adds its position inside its split. Blank lines are numbered
-    but not returned.
+    ``block`` is where the line's file split starts, and ``row`` grows line by line within a split;
+    :func:`number_lines` turns them into line numbers.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = (
-        spark.read.option("recursiveFileLookup", True).text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-            F.col("value").alias("line"),
-        )
+    return spark.read.option("recursiveFileLookup", True).text(paths).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
     )
-    splits = raw.groupBy("file_path", "_block").agg(
-        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
+
+
+def number_lines(wanted: DataFrame, every_line: DataFrame) -> DataFrame:
+    """``wanted`` with its lines' ``line_number`` from 1 in place of ``block`` and ``row``.
+
+    ``every_line`` holds the places of all lines of the same read. Each split counts its lines, a
+    running sum over the splits of a file gives each split's first line number, and a line adds its
+    position inside its split. Only ``wanted`` rows are joined, so numbering a few lines is cheap.
+    """
+    splits = (
+        every_line.join(wanted.select("file_path").distinct(), "file_path", "left_semi")
+        .groupBy("file_path", "block")
+        .agg(F.min("row").alias("_first_row"), F.count(F.lit(1)).alias("_lines"))
     )
-    before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "file_path", "_block", "_first_row",
+        "file_path", "block", "_first_row",
         F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset"),
     )
-    numbered = raw.join(offsets, ["file_path", "_block"]).select(
-        "file_path",
-        (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast("long").alias("line_number"),
-        "line",
+    number = (F.col("_offset") + F.col("row") - F.col("_first_row") + 1).cast("long")
+    return wanted.join(offsets, ["file_path", "block"]).withColumn("line_number", number).drop(
+        "block", "row", "_first_row", "_offset"
     )
-    return numbered.where(F.trim(F.col("line")) != F.lit(""))
 
 
 def json_object_text(line: Column) -> Column:
@@ -202,19 +206,26 @@ def value_by_key(obj: Column, key: str) -> Column:
     return F.get(matches, 0)
 
 
-def value_by_path(variant: Column, json_path: str) -> Column:
-    """The value at ``json_path`` (case-sensitive, e.g. ``$.userId``) as text, null if absent."""
-    return F.try_variant_get(variant, json_path, "string")
+def value_by_path(line: Column, variant: Column, json_path: str) -> Column:
+    """The value at ``json_path`` (case-sensitive, e.g. ``$.userId``) as text, null if absent.
+
+    An object that repeats a key has no variant form; its value is the first of the repeated ones.
+    """
+    return F.when(variant.isNotNull(), F.try_variant_get(variant, json_path, "string")).otherwise(
+        F.get_json_object(line, json_path)
+    )
 
 
-def typed_log_columns(texts: Mapping[str, Column]) -> tuple[list[Column], list[tuple[str, Column, Column]]]:
+def typed_columns(
+    texts: Mapping[str, Column], types: Mapping[str, str]
+) -> tuple[list[Column], list[tuple[str, Column, Column]]]:
     """Convert text values to the staging types.
 
     Returns the typed columns and, per number column, (name, raw text, failed) where
     ``failed`` is true when non-blank text does not convert (blank is null, not an error).
     """
     typed, checks = [], []
-    for name, dtype in LOG_COLUMNS.items():
+    for name, dtype in types.items():
         raw = texts[name]
         if dtype == "string":
             typed.append(raw.alias(name))
@@ -257,7 +268,7 @@ def parse_log_by_name(lines: DataFrame, keys: Mapping[str, str] = LOG_KEYS) -> D
         F.struct(*[t.alias(n) for n, t in texts.items()]).alias("_raw"),
     ).drop("_obj", "_exact", "_lobj")
     raw = {name: F.col(f"_raw.{name}") for name in keys}
-    typed, checks = typed_log_columns(raw)
+    typed, checks = typed_columns(raw, LOG_COLUMNS)
     bad_type = F.lit(False)
     for _, _, failed in checks:
         bad_type = bad_type | F.coalesce(failed, F.lit(False))
@@ -269,10 +280,12 @@ def parse_log_by_path(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     if len(paths) != len(LOG_COLUMNS):
         raise ValueError(f"need {len(LOG_COLUMNS)} JSON paths, one per staging column, got {len(paths)}")
     v = F.try_parse_json(F.col("line"))
-    is_object = v.isNotNull() & F.ltrim(F.col("line")).startswith("{")
+    is_object = F.when(v.isNotNull(), F.ltrim(F.col("line")).startswith("{")).otherwise(
+        json_object_text(F.col("line")).isNotNull()
+    )
     with_v = lines.withColumn("_v", v).withColumn("_is_object", is_object)
-    texts = {name: value_by_path(F.col("_v"), p) for name, p in zip(LOG_COLUMNS, paths)}
-    typed, checks = typed_log_columns(texts)
+    texts = {name: value_by_path(F.col("line"), F.col("_v"), p) for name, p in zip(LOG_COLUMNS, paths)}
+    typed, checks = typed_columns(texts, LOG_COLUMNS)
     bad_type = F.lit(False)
     for _, _, failed in checks:
         bad_type = bad_type | F.coalesce(failed, F.lit(False))
@@ -312,6 +325,10 @@ SONG_SCHEMA = T.StructType([
     T.StructField("year", T.ShortType()),
 ])
 
+SONG_COLUMNS: dict[str, str] = {f.name: f.dataType.simpleString() for f in SONG_SCHEMA.fields}
+# Declared widths, in characters, of the staged songs' ids.
+SONG_WIDTHS: dict[str, int] = {"song_id": 20, "artist_id": 20}
+
 
 def load_song_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per song JSON file under ``path`` (one object per file), keys as column names."""
@@ -323,6 +340,25 @@ def load_song_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def parse_song_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every song file under ``path`` with what is needed to check it.
+
+    (file_path, ``_parsed``: the file is one JSON object, ``_raw``: each column's text as written, and
+    the typed song columns, null where the text doesn't convert).
+    """
+    text = F.col("value")
+    one_object = F.ltrim(text).startswith("{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    objects = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.coalesce(one_object, F.lit(False)).alias("_parsed"),
+        json_object_text(text).alias("_obj"),
+    )
+    values = [F.when(F.col("_parsed"), F.try_element_at("_obj", F.lit(name))).alias(name) for name in SONG_COLUMNS]
+    rows = objects.select("file_path", "_parsed", F.struct(*values).alias("_raw"))
+    typed, _ = typed_columns({name: F.col(f"_raw.{name}") for name in SONG_COLUMNS}, SONG_COLUMNS)
+    return rows.select("*", *typed)
+
+
 # ---- file listing ---------------------------------------------------------------------------
 
 

@@ -81,7 +81,38 @@ def test_line_numbers_across_file_splits(spark, scratch):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        got = [(r.file_path.rsplit("/", 1)[1], r.line_number, r.line) for r in files.read_numbered_lines(spark, root).collect()]
+        lines = files.read_placed_lines(spark, root).checkpoint()
+        numbered = files.number_lines(lines.where("trim(line) != ''"), lines.drop("line"))
+        got = [(r.file_path.rsplit("/", 1)[1], r.line_number, r.line) for r in numbered.collect()]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted(got) == sorted(expect)
+
+
+def test_loads_by_name_and_by_path_agree(spark, scratch):
+    root = os.path.join(scratch, "logs3")
+    # Made-up spellings of numbers, blank text, a repeated key and lines to refuse.
+    _write_lines(os.path.join(root, "a.json"), [
+        '{"userId": 39.0, "ts": 1.5E3}', '{"userId": "39", "ts": ""}', '{"userId": 1, "userId": 2, "song": "x"}',
+        '{"userId": 1.5}', '{"ts": "  "}', "[1]", "",
+    ])
+    by_name, by_path = log_loads.log_json_load_by_name(spark, root), log_loads.log_json_load_by_path(spark, root)
+    assert sorted(by_name.collect(), key=str) == sorted(by_path.collect(), key=str)
+    assert sorted(((r.user_id, r.ts) for r in by_name.collect()), key=str) == [(1, None), (39, 1500), (39, None)]
+
+
+def test_broken_song_files_are_rejects(spark, scratch):
+    root, out = os.path.join(scratch, "songs"), os.path.join(scratch, "out")
+    # Made-up song files, most of them broken.
+    for name, text in {
+        "good": '{"song_id": "S1", "year": "", "duration": 1.5}', "cut": '{"song_id": "S2", "title": "abc',
+        "two": '{"song_id": "S3"} {"song_id": "S4"}', "year": '{"song_id": "S5", "year": "unknown"}',
+        "long": '{"song_id": "%s"}' % ("S" * 21),
+    }.items():
+        _write_lines(os.path.join(root, f"{name}.json"), [text])
+    rejects = log_loads.song_load_error_report(spark, root, out)
+    assert sorted((r.file_name, r.reason, r.column_name, r.raw_value) for r in rejects.collect()) == [
+        ("cut.json", "parse", None, None), ("long.json", "length", "song_id", "S" * 21),
+        ("two.json", "parse", None, None), ("year.json", "type", "year", "unknown"),
+    ]
+    assert [(r.song_id, r.year, r.duration) for r in spark.read.parquet(f"{out}/staging_songs").collect()] == [("S1", None, 1.5)]

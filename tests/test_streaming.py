@@ -29,7 +29,7 @@ def _write(root, name, lines):
 
 def test_ingest_restarts_take_only_new_files(spark, scratch):
     root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
-    _write(root, "d1/a.json", [json.dumps(_event(1, 0, 1000)), json.dumps(_event(1, 0, 1000)), "{bad"])
+    _write(root, "d1/a.json", [json.dumps(_event(1, 0, 1000)), json.dumps(_event(1, 0, 1000)), "{bad", '{"ts": "abc"}'])
     log_ingest.start_log_ingest(spark, root, out, os.path.join(out, "_cp")).awaitTermination()
     _write(root, "d0/late.json", [json.dumps(_event(2, 0, 500))])
     log_ingest.start_log_ingest(spark, root, out, os.path.join(out, "_cp")).awaitTermination()
@@ -38,7 +38,8 @@ def test_ingest_restarts_take_only_new_files(spark, scratch):
     assert sorted((r.session_id, r.ts, r.file_name) for r in staged.collect()) == [
         (1, 1000, "d1/a.json"), (1, 1000, "d1/a.json"), (2, 500, "d0/late.json")
     ]
-    assert [(r.file_name, r.line) for r in log_ingest.quarantine_table(spark, out).collect()] == [("d1/a.json", "{bad")]
+    refused = sorted((r.file_name, r.line) for r in log_ingest.quarantine_table(spark, out).collect())
+    assert refused == [("d1/a.json", '{"ts": "abc"}'), ("d1/a.json", "{bad")]
 
 
 def test_keyed_upsert_late_rows_never_overwrite(spark, scratch):
