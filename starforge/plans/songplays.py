@@ -200,16 +200,14 @@ def play_star_constraint_report(star: PlayStar) -> DataFrame:
 # ---- reports ----------------------------------------------------------------------------
 
 
-def top_artist_names(songplays: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
+def top_artist_names(plays_per_artist: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
     """Artist names by matched plays, each play counted once per detail row of its artist id.
 
-    Plays are counted per artist id before the join (map-side partial aggregation), so the
-    join sees one row per artist id instead of one per play; the counts then multiply by the
-    artist's detail rows exactly as joining every play would.
+    ``plays_per_artist`` (artist_id, plays) is counted before the join, which therefore sees a few
+    rows per artist id instead of one per play.
     """
-    per_artist = songplays.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_plays"))
-    joined = artists.select("artist_id", "name").join(per_artist, "artist_id")
-    counts = joined.groupBy("name").agg(F.sum("_plays").cast("long").alias("artist_count"))
+    joined = artists.select("artist_id", "name").join(plays_per_artist, "artist_id")
+    counts = joined.groupBy("name").agg(F.sum("plays").cast("long").alias("artist_count"))
     return top_k(counts, [F.col("artist_count").desc(), F.col("name").asc_nulls_last()], k)
 
 
@@ -313,10 +311,14 @@ def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_artists(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Top five artist names by matched plays."""
+    """Top five artist names by matched plays.
+
+    Plays are counted per song before they meet the catalog, so a song played everywhere is one row.
+    """
     log, cat = _log(spark, source_dir), _catalog(spark, source_dir)
-    fact = matched_plays(log, cat).select("artist_id")
-    return top_artist_names(fact, build_artists(cat))
+    per_song = plays(log).groupBy("song", "artist").agg(F.count("*").alias("plays"))
+    matched = per_song.join(cat, (per_song["song"] == cat["title"]) & (per_song["artist"] == cat["artist_name"]))
+    return top_artist_names(matched.groupBy("artist_id").agg(F.sum("plays").alias("plays")), build_artists(cat))
 
 
 def plays_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
