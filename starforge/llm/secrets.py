@@ -107,9 +107,9 @@ def find_secrets(docs: DataFrame, table: list[float]) -> DataFrame:
     """``docs`` with ``base_spans`` and ``spans``: arrays of (start, kind, end) in order of start.
 
     Positions count characters from 0, the end is exclusive, and ``kind`` is a place in
-    ``KINDS``. ``spans`` adds the random-looking tokens that overlap no span of a fixed rule. A
-    null text counts as empty; a text without secrets has empty arrays. ``table`` comes from
-    ``train_ratio_table``.
+    ``KINDS``. ``spans`` adds the random-looking tokens that the fixed rules don't cover to the last
+    character, so spans may overlap. A null text counts as empty; a text without secrets has empty
+    arrays. ``table`` comes from ``train_ratio_table``.
     """
     always = lambda value: F.lit(True)
     rules = F.concat(
@@ -118,11 +118,12 @@ def find_secrets(docs: DataFrame, table: list[float]) -> DataFrame:
         _matches(HEX_STRING, "hex", always),
     )
     random = _matches(LONG_TOKEN, "random", lambda value: randomness(value, table) >= MARGIN)
-    apart = lambda a: ~F.exists("base_spans", lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"]))
+    reach = lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at)
+    uncovered = lambda a: F.aggregate("base_spans", a["start"], reach) < a["end"]
     return (
         docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
         .withColumns({"base_spans": F.array_sort(rules), "random_spans": random})
-        .withColumn("spans", F.array_sort(F.concat("base_spans", F.filter("random_spans", apart))))
+        .withColumn("spans", F.array_sort(F.concat("base_spans", F.filter("random_spans", uncovered))))
         .drop("random_spans")
     )
 

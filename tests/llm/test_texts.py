@@ -91,14 +91,26 @@ def test_secret_positions_and_redaction(spark, documents, sf0001):
     docs = documents(enumerate(texts))
     ordinary = spark.read.parquet(f"{sf0001}/documents.parquet")
     table = secrets.train_ratio_table(secrets.labelled_strings(ordinary))
-    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets.find_secrets(docs, table).collect()}
-    assert found == {0: [(2, 0, 21)], 1: [(0, 1, 20)], 2: [(1, 2, 25)], 3: [], 4: [], 5: [], 6: [(4, 3, 28)]}
+    rows = secrets.find_secrets(docs, table).collect()
+    fixed, found = ({r.doc_id: [tuple(s) for s in r[c]] for r in rows} for c in ("base_spans", "spans"))
+    assert fixed == {0: [(2, 0, 21)], 1: [(0, 1, 20)], 2: [(1, 2, 25)], 3: [], 4: [], 5: [], 6: []}
+    assert found == fixed | {2: [(0, 3, 26), (1, 2, 25)], 6: [(4, 3, 28)]}
     clean = secrets.redact_secrets(docs, table)
     assert clean.columns == docs.columns
     assert {r.doc_id: (r.text, r.spans) for r in clean.collect()}[0] == ('é [secret]" and token: abc', 7)
     assert {r.doc_id: r.text for r in clean.collect()}[3] is None
 
 
+def test_random_secret_beside_a_hex_string(spark, documents, sf0001):
+    # made-up credentials
+    digits, other = "0f3a" * 6, "Zq8vK3xW9pL2mN7tR4yB6cD1"
+    docs = documents([(0, f"key {digits}-{other} here"), (1, f"key {other}-{digits} here"), (2, f"key {digits} here")])
+    table = secrets.train_ratio_table(secrets.labelled_strings(spark.read.parquet(f"{sf0001}/documents.parquet")))
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets.find_secrets(docs, table).collect()}
+    assert found == {0: [(4, 2, 28), (4, 3, 53)], 1: [(4, 3, 53), (29, 2, 53)], 2: [(4, 2, 28)]}
+    assert {r.text for r in secrets.redact_secrets(docs, table).collect()} == {"key [secret] here"}
+
+
 def test_mixing_reaches_the_target_margins(spark, documents):
     rows = [(i, "word " * (1 + i % 9) + "end", ["en", "de", None][i % 3], "abc"[i * i % 7 % 3]) for i in range(300)]
     goals = {
