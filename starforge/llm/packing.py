@@ -28,7 +28,7 @@ from starforge.sources.catalog import read_table
 
 WINDOW = 1024
 SHARD_TAILS = 4096
-QUERY_TERMS = 24  # of a window's first tail, those with the highest weight
+COMMON = 32  # terms in more than one of so many tails are scored for all tails at once
 K1, B = 1.2, 0.75
 END_OF_DOCUMENT = 0
 CACHED_WORDS = 400_000
@@ -133,26 +133,37 @@ def term_frequencies(tails: DataFrame, size: int) -> tuple[int, float, np.ndarra
 
 
 class Bm25Index:
-    """Inverted index of one shard: for each term the documents that have it and their weights."""
+    """Inverted index of one shard: for each term the documents that have it and their weights.
+
+    What common terms add to the scores is worked out for all pairs of documents at once, by one matrix
+    product, so the space grows with the square of the shard.
+    """
 
     def __init__(self, texts: list[np.ndarray], idf: np.ndarray, mean_length: float):
         lengths = np.array([len(t) for t in texts])
         keys = np.concatenate(texts).astype(np.int64) * len(texts) + np.repeat(np.arange(len(texts)), lengths)
         keys, counts = np.unique(keys, return_counts=True)
-        self.terms, self.docs = np.divmod(keys, len(texts))
+        terms, self.docs = np.divmod(keys, len(texts))
         damp = K1 * (1 - B + B * lengths[self.docs] / mean_length)
-        self.weights = idf[self.terms] * counts * (K1 + 1) / (counts + damp)
-        self.starts = np.searchsorted(self.terms, np.arange(len(idf) + 1))
-        self.idf, self.size = idf, len(texts)
-
-    def scores(self, text: np.ndarray) -> np.ndarray:
-        """BM25 scores of all documents for the rarest terms of ``text``."""
-        terms = np.unique(text)
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
+        self.weights = idf[terms] * counts * (K1 + 1) / (counts + damp)
+        self.starts = np.searchsorted(terms, np.arange(len(idf) + 1))
+        self.texts = texts
+        self.common = np.diff(self.starts) * COMMON > len(texts)
+        held = self.common[terms]
+        places = self.docs[held], (np.cumsum(self.common) - 1)[terms[held]]
+        has, weights = np.zeros((2, len(texts), np.count_nonzero(self.common)), dtype=np.float32)
+        has[places] = 1
+        weights[places] = self.weights[held]
+        self.shared = has @ weights.T
+
+    def scores(self, doc: int) -> np.ndarray:
+        """BM25 scores of all documents for all distinct terms of document ``doc``."""
+        terms = np.unique(self.texts[doc])
+        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms[~self.common[terms]]]
+        if not spans:
+            return self.shared[doc]
         docs = np.concatenate([self.docs[s] for s in spans])
-        return np.bincount(docs, np.concatenate([self.weights[s] for s in spans]), self.size)
+        return self.shared[doc] + np.bincount(docs, np.concatenate([self.weights[s] for s in spans]), len(self.texts))
 
 
 def fill_windows(texts: list[np.ndarray], index: Bm25Index) -> Iterator[tuple[int, int, int, int, int]]:
@@ -168,7 +179,7 @@ def fill_windows(texts: list[np.ndarray], index: Bm25Index) -> Iterator[tuple[in
         room -= taken
         start += taken
         if scores is None and room:
-            scores = index.scores(texts[at])
+            scores = index.scores(at)
         if not room:
             window, room, scores = window + 1, WINDOW, None
         if start < len(texts[at]):
@@ -212,11 +223,15 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
         texts = [np.frombuffer(ids, "<u4") for ids in shard["ids"]]
         ids, starts, totals = (shard[c].to_numpy(dtype=np.int64) for c in ("doc_id", "start", "doc_tokens"))
         base = TaskContext.get().partitionId() << 32
-        rows = [
-            (ids[d], starts[d] + start, length, zlib.crc32(texts[d][start : start + length].tobytes()), totals[d], 2 * (base + window) + 1, offset)
-            for d, start, length, window, offset in fill_windows(texts, Bm25Index(texts, idf, mean))
-        ]
-        yield pd.DataFrame(rows, columns=names)
+        for first in range(0, len(texts), 2 * SHARD_TAILS):  # equal keys can make a shard larger than meant
+            part = texts[first : first + 2 * SHARD_TAILS]
+            rows = [
+                (ids[first + d], starts[first + d] + start, length, zlib.crc32(part[d][start : start + length].tobytes()),
+                 totals[first + d], 2 * (base + window) + 1, offset)
+                for d, start, length, window, offset in fill_windows(part, Bm25Index(part, idf, mean))
+            ]
+            base = rows[-1][5] // 2 + 1
+            yield pd.DataFrame(rows, columns=names)
 
     shards = max(1, -(-count // SHARD_TAILS))
     packed = tails.repartitionByRange(shards, "similar", "doc_id").mapInPandas(pack_shard, PIECES)

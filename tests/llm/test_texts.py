@@ -142,6 +142,18 @@ def test_packing_holds_every_token_once(documents, odd_texts):
     assert packing.pack_documents(documents([(1, "a")]).limit(0)).count() == 0
 
 
+def test_neighbours_are_scored_by_all_terms():
+    rng = np.random.default_rng(0)
+    texts = [np.minimum(rng.zipf(1.3, rng.integers(1, 400)), 999).astype("<u4") for _ in range(60)]
+    idf = np.log1p((60.5 - (n := sum(np.bincount(np.unique(t), minlength=1000) for t in texts))) / (n + 0.5))
+    mean = np.mean([len(t) for t in texts])
+    index = packing.Bm25Index(texts, idf, mean)
+    for doc, query in enumerate(texts[:10]):
+        counts = np.array([[np.count_nonzero(t == term) for term in np.unique(query)] for t in texts])
+        damp = 1.2 * (0.25 + 0.75 * np.array([[len(t)] for t in texts]) / mean)
+        assert index.scores(doc) == pytest.approx((idf[np.unique(query)] * counts * 2.2 / (counts + damp)).sum(axis=1), rel=1e-5)
+
+
 def slow_repeats(texts):
     seen, out = set(), []
     for text in texts:
