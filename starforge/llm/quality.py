@@ -3,7 +3,8 @@
 Every text gets a vector of transformed statistics. For each language and source the minimum
 covariance determinant is approached by concentration steps: from coordinate-wise medians, take
 the half of the documents nearest to the current centre, refit centre and covariance on it, and
-repeat. Documents whose Mahalanobis distance from the final fit is beyond a chi-squared quantile
+repeat. The fewer documents a source has, the more its fit leans on that of its language, and that of a
+language on the whole corpus. Documents whose Mahalanobis distance from the final fit is beyond a chi-squared quantile
 are rejected. Every step is a partial aggregation over all documents, so a source that holds a
 third of them is never gathered in one task; only one row of fitted figures per group comes back.
 """
@@ -100,28 +101,25 @@ def _distance(dims: int) -> Column:
 
 
 def robust_distances(
-    points: DataFrame, floors: list[float], concentrated: float = 0.5, steps: int = 5, min_rows: int = 200
+    points: DataFrame, floors: list[float], concentrated: float = 0.5, steps: int = 5, prior_rows: float = 50.0
 ) -> DataFrame:
     """Add ``distance``: the squared robust distance of ``v`` within ``lang`` and ``source``.
 
     ``points`` has ``lang``, ``source`` and an array ``v`` without nulls; null languages and sources are
-    groups like any other. Groups under ``min_rows`` are fitted together with the other small
-    groups of their language, and small languages with each other. ``floors`` are the least
-    standard deviations of the elements of ``v``. The distance is scaled to have the median of a
-    chi-squared variable in each group.
+    groups like any other. Every group is fitted, and so are every language and the whole table. Centre
+    and covariance of a group with n rows count n / (n + ``prior_rows``), those of its language the
+    rest; a language is blended with the whole table alike. ``floors`` are the least standard
+    deviations of the elements of ``v``. The distance is scaled to have the median of a chi-squared
+    variable, by a factor blended in the same way.
     """
     ensure_checkpointing(points.sparkSession)
     dims = len(floors)
-    sizes = points.groupBy("lang", "source").count()
-    small = F.when(F.col("count") < min_rows, F.lit(None)).otherwise(F.struct("lang", "source"))
-    named = sizes.select("*", F.to_json(F.struct("lang")).alias("l"), F.to_json(small).alias("own"))
-    rest = named.where("own is null").groupBy("l").agg(F.sum("count").alias("in_lang"))
-    named = named.join(rest, "l", "left").select(
-        F.col("lang").alias("_l"), F.col("source").alias("_s"),
-        F.coalesce("own", F.when(F.col("in_lang") >= min_rows, F.col("l")), F.lit("rest")).alias("fit"),
-    ).checkpoint()
-    rows = points.join(named, F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s")))
-    rows = rows.drop("_l", "_s")
+    level = lambda number, *columns: F.to_json(F.struct(F.lit(number).alias("level"), *columns))
+    levels = {"overall": level(0), "in_lang": level(1, "lang"), "own": level(2, "lang", "source")}
+    keyed = points.withColumns(levels)
+    names = list(levels)
+    each_level = F.explode(F.array(*levels)).alias("fit")
+    rows = keyed.select(each_level, "v")
 
     middle = F.percentile_approx
     medians = rows.groupBy("fit").agg(F.array(*[middle(F.col("v")[i], 0.5) for i in range(dims)]).alias("centre"))
@@ -159,11 +157,38 @@ def robust_distances(
             F.array(*[F.avg(F.col("v")[i] * F.col("v")[j]) for i, j in pairs]).alias("q"),
         )
         fits = moments.mapInPandas(refit, "fit string, centre array<double>, inverse array<double>").checkpoint()
-    placed = rows.join(fits, "fit").withColumn("distance", _distance(dims))
-    scale = placed.groupBy("fit").agg((middle("distance", 0.5) / chi_squared_quantile(0.5, dims)).alias("scale"))
-    return placed.join(scale, "fit").withColumn(
-        "distance", F.col("distance") / F.greatest("scale", F.lit(1.0))
-    ).drop("fit", "centre", "inverse", "scale")
+
+    def blend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            centres, inverses = [], []
+            for row in batch.to_dict("records"):
+                centre, spread = 0.0, 0.0
+                for name in names:
+                    share = row[f"{name}_share"]
+                    centre = share * row[f"{name}_centre"] + (1 - share) * centre
+                    spread = share * np.linalg.inv(row[f"{name}_inverse"].reshape(dims, dims)) + (1 - share) * spread
+                centres.append(centre.tolist())
+                inverses.append(np.linalg.inv(spread).ravel().tolist())
+            yield batch[[*names, *shares]].assign(centre=centres, inverse=inverses)
+
+    def look_up(groups: DataFrame, figures: DataFrame) -> DataFrame:
+        for name in names:
+            groups = groups.join(figures.select([F.col(c).alias(name if c == "fit" else f"{name}_{c}") for c in figures.columns]), name)
+        return groups
+
+    shares = [f"{name}_share" for name in names]
+    share = F.when(F.col("fit") == level(0), 1.0).otherwise(F.count("*") / (F.count("*") + prior_rows))
+    fits = fits.join(rows.groupBy("fit").agg(share.alias("share")), "fit")
+    fields = ", ".join([*(f"{c} string" for c in names), *(f"{c} double" for c in shares), "centre array<double>", "inverse array<double>"])
+    blended = look_up(keyed.select(*names).distinct(), fits).mapInPandas(blend, fields).checkpoint()
+
+    placed = keyed.drop("overall", "in_lang").join(blended, "own").withColumn("distance", _distance(dims))
+    excess = F.log(F.greatest(middle("distance", 0.5) / chi_squared_quantile(0.5, dims), F.lit(1.0)))
+    scales = look_up(blended, placed.select(each_level, "distance").groupBy("fit").agg(excess.alias("excess")))
+    log_scale = reduce(lambda rest, c: F.col(f"{c}_share") * F.col(f"{c}_excess") + (1 - F.col(f"{c}_share")) * rest, names, F.lit(0.0))
+    return placed.join(scales.select("own", log_scale.alias("log_scale")), "own").withColumn(
+        "distance", F.col("distance") / F.exp("log_scale")
+    ).drop(*names, *shares, "centre", "inverse", "log_scale")
 
 
 def judge_quality(docs: DataFrame, false_alarms: float = 1e-9) -> DataFrame:

@@ -82,6 +82,16 @@ def test_quality_keeps_clean_texts_and_rejects_outliers(documents):
     assert quality.judge_quality(documents([(1, "a")]).limit(0)).count() == 0
 
 
+def test_quality_does_not_jump_with_the_size_of_a_source(documents):
+    rng = np.random.default_rng(0)
+    vocabulary = ["".join(rng.choice(list("abcdefgh"), rng.integers(2, 9))) for _ in range(500)]
+    prose = [" ".join(rng.choice(vocabulary, rng.integers(60, 300))) for _ in range(1000)]
+    marked = [" ".join(w + "#" for w in t.split()) for t in prose[:399]]
+    rows = [(t, "en", f"prose{i % 10}") for i, t in enumerate(prose)] + [(t, "en", "b" if i < 199 else "c") for i, t in enumerate(marked)] + [(marked[0], "en", "prose0")]
+    found = quality.judge_quality(documents((i, *r) for i, r in enumerate(rows))).where("not kept").collect()
+    assert [r.doc_id for r in found] == [1399]
+
+
 def test_secret_positions_and_redaction(spark, documents, sf0001):
     # made-up credentials
     texts = [
