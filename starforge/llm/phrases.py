@@ -13,6 +13,7 @@ cycle, so all counts are exact.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,24 +93,25 @@ def count_block(lang: str, text: bytes, active: np.ndarray, scan: int, shards: i
 
 def _scan(texts: DataFrame, active: np.ndarray, scan: int, shards: int) -> DataFrame:
     """Counts from one shard. Texts of a language are counted together, some megabytes at a time."""
-    table = texts.sparkSession.sparkContext.broadcast(active)
+    table = texts.sparkSession.sparkContext.broadcast(zlib.compress(active, 1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush(gathered: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
+        def flush() -> Iterator[pa.RecordBatch]:
             for lang, parts in gathered.items():
-                for counts in count_block(lang, b"\n".join(parts), table.value, scan, shards):
+                for counts in count_block(lang, b"\n".join(parts), active, scan, shards):
                     yield from (counts.slice(at, BATCH_ROWS) for at in range(0, len(counts), BATCH_ROWS))
 
         gathered, size = {}, 0
+        active = np.frombuffer(zlib.decompress(table.value), np.uint8)
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                 text = text.as_py()
                 gathered.setdefault(lang, []).append(text)
                 size += len(text)
                 if size >= BLOCK_BYTES:
-                    yield from flush(gathered)
+                    yield from flush()
                     gathered, size = {}, 0
-        yield from flush(gathered)
+        yield from flush()
 
     return texts.mapInArrow(count, COUNTS)
 
