@@ -14,14 +14,18 @@ def is_blank(text: Column) -> Column:
 def text_to_number(text: Column, data_type: str) -> Column:
     """Convert text to a number type; empty text gives null, unconvertible text gives null.
 
-    A whole number in any spelling ("39", "39.0", "3.9E1") converts to an integer type that holds it.
+    A whole number in any spelling ("39", "39.0", "3.9E1") converts to an integer type that holds it. Only digits
+    with a sign, point and exponent are numbers: a cast alone also takes "12d", "0x1p3", "NaN" and "Infinity".
 
     Callers that must tell "unconvertible" from "missing" compare the result with the input:
     a non-blank input whose conversion is null is a type error.
     """
-    value = text.try_cast(data_type)
+    plain = text.rlike(r"^[\s0-9.eE+-]*$")
+    value = F.when(plain, text.try_cast(data_type))
+    if data_type in ("float", "double"):
+        value = F.when(F.abs(value) < float("inf"), value)  # too large a number
     if data_type in ("smallint", "short", "int", "integer", "bigint", "long"):
-        exact = text.try_cast("decimal(38,10)")
+        exact = F.when(plain, text.try_cast("decimal(38,10)"))
         value = F.coalesce(value, F.when(exact == F.floor(exact), exact.try_cast(data_type)))
         # casting text to an integer drops a fraction
         value = F.when(text.contains(".") & (exact != F.floor(exact)), None).otherwise(value)

@@ -130,13 +130,14 @@ def month_country_sets(star: SalesStar, sets: Sequence[Sequence[str]]) -> DataFr
 
 
 def slice_dice(
-    star: SalesStar, ratings: Sequence[str], days: Sequence[int] | None, cities: Sequence[str] | None, k: int = 5
+    star: SalesStar, ratings: Sequence[str], days: Sequence[int] | None, cities: DataFrame | None, k: int = 5
 ) -> DataFrame:
+    """Revenue by day, rating and customer city of the rows in all given lists; ``cities`` has a column ``city``."""
     rows = sales_by_day_rating_customer(star, "city").where(F.col("rating").isin(list(ratings)))
     if days is not None:
         rows = rows.where(F.col("day").isin(list(days)))
     if cities is not None:
-        rows = rows.where(F.col("city").isin(list(cities)))
+        rows = rows.join(cities.select("city"), "city", "left_semi")
     grouped = rows.groupBy("day", "rating", "city").agg(money_sum("sales_amount").alias("revenue"))
     order = [F.col("revenue").desc(), F.col("day").asc(), F.col("rating").asc(), F.col("city").asc()]
     return top_k(grouped, order, k)
@@ -210,10 +211,16 @@ def payment_details(spark: SparkSession, source_dir: str, k: int = 10) -> DataFr
     )
 
 
-def revenue_3nf(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue by film title, month and payer city from the 3NF tables (full result)."""
+def revenue_3nf(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
+    """Revenue by film title, month and payer city from the 3NF tables, by month and falling revenue.
+
+    With ``k`` only the first rows are found, ties by title and city; by default all of them.
+    """
     t = _t(spark, source_dir, "payment", "rental", "inventory", "film", "renter", "address", "city")
-    return revenue_by_title_month_city_3nf(t)
+    revenue = revenue_by_title_month_city_3nf(t)
+    if k is None:
+        return revenue
+    return top_k(revenue, [F.col("month").asc(), F.col("revenue").desc(), F.col("title").asc(), F.col("city").asc()], k)
 
 
 def staff_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -380,9 +387,13 @@ def olap_dice(
 ) -> DataFrame:
     """Revenue by day, rating and city within lists of ratings, days and cities; top ``k``.
 
-    ``cities=None`` leaves the city list open (every city).
+    By default the cities are the two with the highest revenue.
     """
-    return slice_dice(saved_star(spark, source_dir), ratings, days, cities, k)
+    if cities is None:
+        chosen = top_cities(spark, source_dir, 2)
+    else:
+        chosen = spark.createDataFrame([(c,) for c in cities], "city string")
+    return slice_dice(saved_star(spark, source_dir), ratings, days, chosen, k)
 
 
 # ---- DuckDB SQL stating the same results over the source tables, used as tests ------
@@ -567,7 +578,8 @@ ORDER BY revenue DESC, day, rating, city LIMIT 5
 OLAP_DICE_SQL = f"""
 WITH {_FACT_CTE}, rows AS ({_DAY_RATING.format(attr="city")})
 SELECT day, rating, city, CAST(sum(sales_amount) AS DECIMAL(18,2)) AS revenue
-FROM rows WHERE rating IN ('PG', 'PG-13') AND day IN (1, 15, 30) GROUP BY day, rating, city
+FROM rows WHERE rating IN ('PG', 'PG-13') AND day IN (1, 15, 30)
+AND city IN (SELECT city FROM ({TOP_CITIES_SQL}) LIMIT 2) GROUP BY day, rating, city
 ORDER BY revenue DESC, day, rating, city LIMIT 5
 """
 

@@ -11,8 +11,8 @@ quoted empty field is the empty string, so a write followed by a read returns ev
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,9 +25,17 @@ from starforge.functions.text import text_to_number
 _NO_NULL_TOKEN = "\u0001"
 
 
+def source_path() -> Column:
+    """The path of the file that a row was read from, as it is spelled in its folder.
+
+    The metadata column writes a space as ``%20``; a plus sign stands for itself there.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def relative_path(path: Column, root: str) -> Column:
     """``path`` relative to ``root`` (scheme and root prefix removed)."""
-    root_path = urlparse(root).path.rstrip("/") + "/"
+    root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
     at = F.position(F.lit(root_path), path)
     return F.when(at > 0, F.substr(path, at + len(root_path))).otherwise(path)
 
@@ -135,7 +143,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every file under ``path`` with the file's path: (file_path, line)."""
     return (
         spark.read.option("recursiveFileLookup", True).text(path)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+        .select(source_path().alias("file_path"), F.col("value").alias("line"))
         .where(F.trim(F.col("line")) != F.lit(""))
     )
 
@@ -150,7 +158,7 @@ def read_placed_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFra
     """
     paths = [path] if isinstance(path, str) else list(path)
     return spark.read.option("recursiveFileLookup", True).text(paths).select(
-        F.col("_metadata.file_path").alias("file_path"),
+        source_path().alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
@@ -185,7 +193,7 @@ def json_object_text(line: Column) -> Column:
 
     String values are unquoted; numbers, booleans, arrays and objects keep their JSON text.
     """
-    return F.from_json(line, T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
+    return F.from_json(line, T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
 
 
 def lower_case_keys(obj: Column) -> Column:
@@ -349,7 +357,7 @@ def parse_song_files(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("value")
     one_object = F.ltrim(text).startswith("{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
     objects = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
+        source_path().alias("file_path"),
         F.coalesce(one_object, F.lit(False)).alias("_parsed"),
         json_object_text(text).alias("_obj"),
     )

@@ -116,3 +116,22 @@ def test_broken_song_files_are_rejects(spark, scratch):
         ("two.json", "parse", None, None), ("year.json", "type", "year", "unknown"),
     ]
     assert [(r.song_id, r.year, r.duration) for r in spark.read.parquet(f"{out}/staging_songs").collect()] == [("S1", None, 1.5)]
+
+
+def test_only_numbers_are_numbers_and_files_keep_their_names(spark, scratch):
+    from starforge.streaming import log_ingest
+
+    root, out = os.path.join(scratch, "log data+1"), os.path.join(scratch, "out")
+    # Made-up values that a plain cast would take for numbers.
+    odd = ["12d", "1f", "NaN", "Infinity", "-Infinity", "0x1p3", "1e999"]
+    name = "a b/x+y 100%.json"
+    _write_lines(os.path.join(root, name), ['{"length": "%s"}' % text for text in odd] + ['{"length": NaN}', '{"length": "1.5e1"}'])
+    for load in (log_loads.log_json_load_by_name, log_loads.log_json_load_by_path):
+        assert [r.length for r in load(spark, root).collect()] == [15.0]
+    rejects = log_loads.load_error_report(spark, root, out).collect()
+    assert {(r.file_name, r.line_number, r.raw_value) for r in rejects if r.reason == "type"} >= {(name, i, t) for i, t in enumerate(odd, 1)}
+    assert {(r.file_name, r.line_number) for r in rejects} == {(name, i) for i in range(1, 9)}
+    assert [r.path for r in files.file_inventory(spark, root).collect()] == [name]
+    log_ingest.start_log_ingest(spark, root, out, f"{out}/_progress").awaitTermination()
+    assert log_ingest.staging_table(spark, out).count() == 0  # a stream takes no numbers in quotes
+    assert [r.file_name for r in log_ingest.quarantine_table(spark, out).select("file_name").distinct().collect()] == [name]
