@@ -25,17 +25,29 @@ def _skewed(spark):
 def test_salted_join_equals_plain_join(spark):
     large, small = _skewed(spark)
     plain = large.join(small, large["key"] == small["skey"], "inner")
-    spread = salted_join(large, small, ["key"], ["skey"], spread_by=["v"])
-    assert spread.columns == plain.columns
-    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect()))
+    for rows_per_task in (7, 1_000_000):
+        spread = salted_join(large, small, ["key"], ["skey"], ["v"], rows_per_task)
+        assert spread.columns == plain.columns
+        assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect()))
 
 
-def test_salted_join_deals_rows_by_key_and_salt(spark):
+def test_a_key_spreads_in_proportion_to_its_rows(spark):
     large, small = _skewed(spark)
-    joined = salted_join(large, small.hint("shuffle_hash"), ["key"], ["skey"], spread_by=["v"])
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    dealt = [line for line in plan.splitlines() if "hashpartitioning(key" in line]
-    assert dealt and all("_salt" in line for line in dealt)
+    # A join that shuffles both sides, each of its partitions a task of its own.
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        joined = salted_join(large, small, ["key"], ["skey"], spread_by=["v"], rows_per_task=50)
+        tasks = joined.where("label IN ('H1', 'S2')").groupBy("label", F.spark_partition_id()).count().collect()
+        by_label = {label: [r["count"] for r in tasks if r.label == label] for label in ("H1", "S2")}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # 1,000 rows have 20 salts of about 50 rows; a few of them may share a task. Some 40 rows stay together.
+    assert sum(by_label["H1"]) == 1000 and len(by_label["H1"]) >= 12 and max(by_label["H1"]) <= 250
+    assert len(by_label["S2"]) == 1
 
 
 def test_play_matching_with_hot_songs_split(spark):
