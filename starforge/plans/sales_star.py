@@ -3,8 +3,7 @@
 Dimensions reuse natural ids as keys (customer, film and store ids; the yyyymmdd date key).
 The fact has one row per payment whose rental and inventory rows exist, with a gapless
 surrogate ``sales_key`` from 1. :func:`load_sales_star` validates the built star and writes
-nothing when a check finds rows; dimensions are written before the fact, so a reader that
-finds the fact also finds complete dimensions.
+nothing when a check finds rows; the tables of a star are published together, the fact last.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,9 @@ from starforge import __version__
 from starforge.functions.calendar import calendar_parts, date_key, is_weekend
 from starforge.operators import validate as V
 from starforge.operators.keys import surrogate_keys
-from starforge.session import new_work_dir, stable_work_dir
+from starforge.session import ensure_checkpointing, stable_work_dir
 from starforge.sources.catalog import RENTAL_TABLES, read_tables
+from starforge.sources.published import PublishedTables
 
 STAR_TABLES = ("dim_date", "dim_customer", "dim_movie", "dim_store", "fact_sales")
 
@@ -222,31 +221,21 @@ class ConstraintViolation(RuntimeError):
         self.findings = findings
 
 
-def write_star(star: SalesStar, path: str) -> None:
-    """Overwrite the star under ``path``: dimensions first, then the fact."""
-    for name in STAR_TABLES:
-        star.tables()[name].write.mode("overwrite").parquet(f"{path}/{name}")
+def load_sales_star(tables: dict[str, DataFrame], path: str, as_of=None, label: str = "") -> SalesStar:
+    """Build, check and publish the star under ``path``; on any finding write nothing there and raise.
 
-
-def read_star(spark: SparkSession, path: str) -> SalesStar:
-    """The saved star under ``path``."""
-    return SalesStar(**{name: spark.read.parquet(f"{path}/{name}") for name in STAR_TABLES})
-
-
-def load_sales_star(tables: dict[str, DataFrame], path: str, as_of=None) -> SalesStar:
-    """Build, check and save the star; on any finding write nothing and raise.
-
-    The report's findings are few (one row per table, column and kind), so collecting them
-    for the error is bounded. A rerun replaces the star.
+    Each table is built once: the checks and the published files are both made from its checkpoint. The
+    report's findings are few (one row per table, column and kind), so collecting them for the error is
+    bounded. Readers keep the star published before until this one is complete.
     """
-    # The fact's keys are computed over checkpointed rows, so the checks and the write see
-    # the same sales keys without materializing the fact a second time.
-    star = build_sales_star(tables, as_of)
+    spark = tables["payment"].sparkSession
+    ensure_checkpointing(spark)
+    built = build_sales_star(tables, as_of).tables()  # numbering has already checkpointed the fact
+    star = SalesStar(**{name: rows if name == "fact_sales" else rows.checkpoint() for name, rows in built.items()})
     found = star_constraint_report(star).collect()
     if found:
         raise ConstraintViolation([r.asDict() for r in found])
-    write_star(star, path)
-    return read_star(tables["payment"].sparkSession, path)
+    return SalesStar(**PublishedTables(spark, path).publish(star.tables(), label))
 
 
 def source_state(spark: SparkSession, source_dir: str, names=RENTAL_TABLES) -> str:
@@ -257,20 +246,26 @@ def source_state(spark: SparkSession, source_dir: str, names=RENTAL_TABLES) -> s
     return str(tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()))
 
 
-def saved_star(spark: SparkSession, source_dir: str, as_of=None) -> SalesStar:
-    """The star saved for the present files of ``source_dir``, building and saving it on first use.
+def _star_folder(spark: SparkSession, source_dir: str) -> str:
+    return stable_work_dir(spark, "sales_star", source_dir)
+
+
+def _star_label(spark: SparkSession, source_dir: str) -> str:
+    """What a star of ``source_dir`` is made from: this code and the present source files."""
+    return f"{__version__} {source_state(spark, source_dir)}"
+
+
+def saved_star(spark: SparkSession, source_dir: str) -> SalesStar:
+    """The star last published for the present files of ``source_dir``, by :func:`sales_star_load` or on first use.
 
-    Changed files get a star of their own, and the old one stays for queries that still read it.
-    The fact is written last, so its presence means the star is complete. Findings of
+    Changed files get a star of their own, and the old one stays for queries that still read it. Findings of
     :func:`star_constraint_report` don't stop a query; only :func:`sales_star_load` refuses them.
     """
-    path = stable_work_dir(spark, "sales_star", source_dir, str(as_of), __version__, source_state(spark, source_dir))
-    try:
-        return read_star(spark, path)
-    except AnalysisException:
-        # A missing table means the star has not been saved (or a save did not finish).
-        write_star(build_sales_star(_rental(spark, source_dir), as_of), path)
-        return read_star(spark, path)
+    published, label = PublishedTables(spark, _star_folder(spark, source_dir)), _star_label(spark, source_dir)
+    tables = published.current(label)
+    if tables is None:
+        tables = published.publish(build_sales_star(_rental(spark, source_dir)).tables(), label)
+    return SalesStar(**tables)
 
 
 # ---- (spark, source_dir) entry points --------------------------------------------------
@@ -314,12 +309,12 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_star_load(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Build, check and save the sales star for ``source_dir`` (replacing any earlier save).
+    """Build, check and publish the sales star of ``source_dir``, which the reports read from then on.
 
-    Returns the saved fact table.
+    Replaces any earlier star and returns the saved fact table.
     """
-    path = new_work_dir(spark, "sales_star_load")
-    return load_sales_star(_rental(spark, source_dir), path, as_of).fact_sales
+    label = _star_label(spark, source_dir)
+    return load_sales_star(_rental(spark, source_dir), _star_folder(spark, source_dir), as_of, label).fact_sales
 
 
 def numbered_payments(spark: SparkSession, source_dir: str, start: int = 1) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starforge.plans import sales_star
 from starforge.sources import tables as T
 from starforge.sources.catalog import RENTAL_TABLES, read_tables
+from starforge.sources.published import PublishedTables
 
 
 def _copy_dataset(spark, src: str, dst: str, change=None):
@@ -45,9 +46,38 @@ def test_star_with_orphan_fact_key_is_reported(spark, sf0001, scratch):
 def test_star_rerun_replaces(spark, sf0001, scratch):
     target = os.path.join(scratch, "star2")
     t = read_tables(spark, sf0001, RENTAL_TABLES)
-    first = sales_star.load_sales_star(t, target).fact_sales.count()
-    second = sales_star.load_sales_star(t, target).fact_sales.count()
-    assert first == second > 0
+    first = sales_star.load_sales_star(t, target).fact_sales
+    n = first.count()
+    fewer = t | {"payment": t["payment"].where("payment_id % 2 = 0")}
+    second = sales_star.load_sales_star(fewer, target).fact_sales
+    assert 0 < second.count() < n == first.count()  # a query on the first star can still finish
+    current = PublishedTables(spark, target).current()
+    assert list(current) == list(sales_star.STAR_TABLES)
+    assert sorted(current["fact_sales"].collect()) == sorted(second.collect())
+
+
+def test_reports_read_the_loaded_star(spark, sf0001, scratch):
+    src = os.path.join(scratch, "src3")
+    _copy_dataset(spark, sf0001, src)
+    fact = sales_star.sales_star_load(spark, src, as_of="2026-07-01")
+    star = sales_star.saved_star(spark, src)
+    assert star.fact_sales.inputFiles() == fact.inputFiles()
+    assert [str(r[0]) for r in star.dim_store.select("start_date").distinct().collect()] == ["2026-07-01"]
+    assert sales_star.sales_star_load(spark, src).inputFiles() != fact.inputFiles()
+    assert sales_star.saved_star(spark, src).fact_sales.inputFiles() != fact.inputFiles()
+
+
+def test_unfinished_and_other_versions_stay_hidden(spark, scratch):
+    published = PublishedTables(spark, os.path.join(scratch, "set"))
+    assert published.current() is None
+    published.publish({"a": spark.range(1), "b": spark.range(2)}, "one")
+    broken = spark.range(3).select(F.raise_error(F.lit("made to fail")).alias("id"))
+    with pytest.raises(Exception):
+        published.publish({"a": spark.range(9), "b": broken})
+    assert {name: rows.count() for name, rows in published.current().items()} == {"a": 1, "b": 2}
+    published.publish({"a": spark.range(5)}, "two")
+    assert {name: rows.count() for name, rows in published.current().items()} == {"a": 5}
+    assert published.current("one")["b"].count() == 2 and published.current("three") is None
 
 
 def test_failed_insert_writes_nothing(spark, scratch):
