@@ -148,21 +148,36 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_placed_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Every line, blank ones too, of the files under ``path`` (a folder or a list of files):
-    (file_path, block, row, line).
+def _split_lines(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        source_path().alias("file_path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
+    )
+
+
+def place_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` of files (file_path, block, line) with a ``row`` that grows line by line within a split."""
+    return lines.withColumn("row", F.monotonically_increasing_id())
+
+
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line, blank ones too, of the files under ``path``: (file_path, block, line, row).
 
     Files are read as ordinary splittable text, so a large file is spread over many tasks.
-    ``block`` is where the line's file split starts, and ``row`` grows line by line within a split;
-    :func:`number_lines` turns them into line numbers.
+    ``block`` is where the line's file split starts; :func:`number_lines` turns it and ``row`` into line
+    numbers.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.option("recursiveFileLookup", True).text(paths).select(
-        source_path().alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line"),
-    )
+    return place_lines(_split_lines(spark.read.option("recursiveFileLookup", True).text(path)))
+
+
+def new_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """A stream of the lines of files arriving under ``path``, for :func:`place_lines` batch by batch.
+
+    Its checkpoint knows which files were read, whatever their age, at most ``max_files`` at a time.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _split_lines(reader.text(path))
 
 
 def number_lines(wanted: DataFrame, every_line: DataFrame) -> DataFrame:

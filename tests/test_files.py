@@ -111,11 +111,12 @@ def test_broken_song_files_are_rejects(spark, scratch):
     }.items():
         _write_lines(os.path.join(root, f"{name}.json"), [text])
     rejects = log_loads.song_load_error_report(spark, root, out)
+    staged = spark.read.parquet(f"{out}/staging_songs").where("accepted = 'true'")
     assert sorted((r.file_name, r.reason, r.column_name, r.raw_value) for r in rejects.collect()) == [
         ("cut.json", "parse", None, None), ("long.json", "length", "song_id", "S" * 21),
         ("two.json", "parse", None, None), ("year.json", "type", "year", "unknown"),
     ]
-    assert [(r.song_id, r.year, r.duration) for r in spark.read.parquet(f"{out}/staging_songs").collect()] == [("S1", None, 1.5)]
+    assert [(r.song_id, r.year, r.duration) for r in staged.collect()] == [("S1", None, 1.5)]
 
 
 def test_only_numbers_are_numbers_and_files_keep_their_names(spark, scratch):

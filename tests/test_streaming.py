@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starforge.streaming import keyed_upsert, log_ingest, songplays_append
@@ -69,8 +71,9 @@ def test_songplays_append_ids_unique_across_batches(spark, scratch):
     assert rows.where(F.col("song_id") != "SO1").count() == 0
 
 
-def test_incremental_load_resumes_a_stopped_run_without_duplicates(spark, scratch):
-    from starforge.plans import songplay_loads
+def test_incremental_load_resumes_a_stopped_run_without_duplicates(spark, scratch, monkeypatch):
+    from starforge.plans import songplay_loads, songplays
+    from starforge.sources.batches import BatchFolder
 
     logs, songs_root, out = (os.path.join(scratch, p) for p in ("logs", "songs", "star"))
     # Made-up camel-case log lines and one song file.
@@ -85,8 +88,20 @@ def test_incremental_load_resumes_a_stopped_run_without_duplicates(spark, scratc
     _write(logs, "d1/a.json", [line(1, i, 1000 + i) for i in range(3)])
     songplay_loads.incremental_load(spark, logs, songs_root, out)
     _write(logs, "d2/b.json", [line(2, i, 2000 + i) for i in range(4)])
-    songplay_loads.start_run(spark, logs, out)  # stops after recording its files
-    _write(logs, "d3/c.json", [line(3, i, 3000 + i) for i in range(2)])
+
+
+    def stop(*_):
+        raise RuntimeError("made to stop")
+
+    # One run stops before its last table, the next one after its commit.
+    for stopped, name in ((songplays, "time_rows"), (BatchFolder, "commit")):
+        commit = BatchFolder.commit
+        with monkeypatch.context() as broken:
+            broken.setattr(stopped, name, stop if name == "time_rows" else lambda *a: (commit(*a), stop()))
+            with pytest.raises(StreamingQueryException):
+                songplay_loads.incremental_load(spark, logs, songs_root, out)
+    _write(logs, "d3/c.json", [line(3, i, 3000 + i) for i in range(2)] + ['{"length": "12d"}'])
+    os.utime(os.path.join(logs, "d3/c.json"), (10**9, 10**9))  # copied from an old archive
     plays = songplay_loads.incremental_load(spark, logs, songs_root, out)
     again = songplay_loads.incremental_load(spark, logs, songs_root, out)
     for df in (plays, again):
@@ -94,3 +109,5 @@ def test_incremental_load_resumes_a_stopped_run_without_duplicates(spark, scratc
         assert len(rows) == 9
         assert len({r.songplay_id for r in rows}) == 9
         assert sorted(r.session_id for r in rows) == [1] * 3 + [2] * 4 + [3] * 2
+    rejects = spark.read.parquet(f"{out}/staging/batch=3/load_errors").collect()
+    assert [(r.file_name, r.line_number, r.raw_value) for r in rejects] == [("d3/c.json", 3, "12d")]
