@@ -48,5 +48,12 @@ class PublishedTables:
         last = records.agg(F.max(F.struct("published", "version", "tables")).alias("last")).first()["last"]
         return self._read(last["version"], last["tables"]) if last else None
 
+    def older_versions(self) -> DataFrame:
+        """The folders of all complete versions but the current one: (folder, published), for a clean-up job."""
+        records = self.spark.read.parquet(f"{self.path}/published")
+        last = records.agg(F.max(F.struct("published", "version")).alias("last")).first()["last"]
+        older = records.where(F.col("version") != last["version"])
+        return older.select(F.concat(F.lit(f"{self.path}/"), "version").alias("folder"), "published")
+
     def _read(self, version: str, names: list[str]) -> dict[str, DataFrame]:
         return {name: self.spark.read.parquet(f"{self.path}/{version}/{name}") for name in names}
