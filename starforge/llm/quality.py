@@ -1,9 +1,9 @@
 """Quality rules: simple limits per text, then robust multivariate outliers per language and source.
 
 Every text gets a vector of transformed statistics. For each language and source the minimum
-covariance determinant is approached by concentration steps: from coordinate-wise medians, take
-the half of the documents nearest to the current centre, refit centre and covariance on it, and
-repeat. The fewer documents a source has, the more its fit leans on that of its language, and that of a
+covariance determinant is approached by concentration steps: take the half of the documents nearest to the
+current centre, refit centre and covariance on it, and repeat. Several first halves are tried, and the
+fit with the least determinant counts. The fewer documents a source has, the more its fit leans on that of its language, and that of a
 language on the whole corpus. Documents whose Mahalanobis distance from the final fit is beyond a chi-squared quantile
 are rejected. Every step is a partial aggregation over all documents, so a source that holds a
 third of them is never gathered in one task; only one row of fitted figures per group comes back.
@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import ensure_checkpointing, new_work_dir
+from starforge.session import new_work_dir
 from starforge.sources.catalog import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -100,19 +100,70 @@ def _distance(dims: int) -> Column:
     return reduce(add, (off[i] * off[j] * F.col("inverse")[i * dims + j] for i in range(dims) for j in range(dims)))
 
 
+def _first_distances(dims: int, floors: list[float]) -> Column:
+    """Three ways to tell how far ``v`` lies from the medians, for three different first halves."""
+    low, middle, high = ([F.col("quartiles")[i][k] for i in range(dims)] for k in range(3))
+    off = [F.abs(F.col("v")[i] - middle[i]) / F.sqrt(F.pow((high[i] - low[i]) / 1.349, 2) + floors[i] ** 2) for i in range(dims)]
+    return F.array(reduce(add, (x * x for x in off)), F.pow(F.greatest(*off), 2), F.pow(reduce(add, off), 2))
+
+
+def _refit(concentrated: float, floors: list[float], best_only: bool):
+    """Function for ``mapInPandas``: centre, inverse covariance and determinant of the nearest rows of every start.
+
+    Rows come as sums per range of distances, and the last range needed counts in part.
+    """
+    dims = len(floors)
+    # a normal half around the centre has a smaller spread than the whole
+    inflate = dims / chi_squared_quantile(concentrated, dims)
+    upper = np.triu_indices(dims)
+
+    def fit(ranges: list) -> tuple[float, list[float], list[float]]:
+        ranges.sort(key=lambda r: r["range"])
+        n = np.array([r["n"] for r in ranges], dtype=float)
+        wanted = n.sum() * concentrated
+        weights = np.clip((wanted - (n.cumsum() - n)) / n, 0, 1) / wanted
+        sums = weights @ np.array([r["sums"] for r in ranges])
+        centre, spread = sums[:dims], np.zeros((dims, dims))
+        spread[upper] = sums[dims:]
+        spread = np.triu(spread) + np.triu(spread, 1).T - np.outer(centre, centre)
+        spread = spread * inflate + np.diag(np.square(floors))
+        return np.linalg.slogdet(spread)[1], centre.tolist(), np.linalg.inv(spread).ravel().tolist()
+
+    def refit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for key, ranges in zip(batch["fit"], batch["ranges"]):
+                fits = [fit([r for r in ranges if r["start"] == start]) for start in sorted({r["start"] for r in ranges})]
+                best = min(fits)[0]
+                found += [(key, start, *f[1:]) for start, f in enumerate(fits) if not best_only or f[0] == best][: 1 if best_only else None]
+            yield pd.DataFrame(found, columns=["fit", "start", "centre", "inverse"])
+
+    return refit
+
+
 def robust_distances(
     points: DataFrame, floors: list[float], concentrated: float = 0.5, steps: int = 5, prior_rows: float = 50.0
 ) -> DataFrame:
     """Add ``distance``: the squared robust distance of ``v`` within ``lang`` and ``source``.
 
     ``points`` has ``lang``, ``source`` and an array ``v`` without nulls; null languages and sources are
-    groups like any other. Every group is fitted, and so are every language and the whole table. Centre
+    groups like any other. Every group is fitted, and so are every language and the whole table, each from
+    three starts, of which the one with the least determinant counts. Centre
     and covariance of a group with n rows count n / (n + ``prior_rows``), those of its language the
     rest; a language is blended with the whole table alike. ``floors`` are the least standard
     deviations of the elements of ``v``. The distance is scaled to have the median of a chi-squared
     variable, by a factor blended in the same way.
+
+    Fits are saved as files, whose size tells Spark whether every task can hold them all; if not, adaptive
+    execution splits the rows of the large groups.
     """
-    ensure_checkpointing(points.sparkSession)
+    spark = points.sparkSession
+    folder = new_work_dir(spark, "robust-fits")
+
+    def saved(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
     dims = len(floors)
     level = lambda number, *columns: F.to_json(F.struct(F.lit(number).alias("level"), *columns))
     levels = {"overall": level(0), "in_lang": level(1, "lang"), "own": level(2, "lang", "source")}
@@ -121,42 +172,22 @@ def robust_distances(
     each_level = F.explode(F.array(*levels)).alias("fit")
     rows = keyed.select(each_level, "v")
 
-    middle = F.percentile_approx
-    medians = rows.groupBy("fit").agg(F.array(*[middle(F.col("v")[i], 0.5) for i in range(dims)]).alias("centre"))
-    deviations = rows.join(medians, "fit").groupBy("fit", "centre").agg(
-        F.array(*[middle(F.abs(F.col("v")[i] - F.col("centre")[i]), 0.5) for i in range(dims)]).alias("mad")
-    )
-    zero = F.lit(0.0)
-    weights = [1 / (F.pow(F.col("mad")[i] * 1.4826, 2) + floors[i] ** 2) for i in range(dims)]
-    fits = deviations.select(
-        "fit", "centre", F.array(*[weights[i] if i == j else zero for i in range(dims) for j in range(dims)]).alias("inverse")
-    ).checkpoint()
-
-    pairs = [(i, j) for i in range(dims) for j in range(i, dims)]
-
-    def refit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            centres, inverses = [], []
-            for s, q in zip(batch["s"], batch["q"]):
-                spread = np.zeros((dims, dims))
-                for (i, j), x in zip(pairs, q):
-                    spread[i, j] = spread[j, i] = x - s[i] * s[j]
-                # a normal half around the centre has a smaller spread than the whole
-                spread = spread * inflate + np.diag(np.square(floors))
-                centres.append(list(s))
-                inverses.append(np.linalg.inv(spread).ravel().tolist())
-            yield pd.DataFrame({"fit": batch["fit"], "centre": centres, "inverse": inverses})
-
-    inflate = dims / chi_squared_quantile(concentrated, dims)
-    for _ in range(steps):
-        placed = rows.join(fits, "fit").withColumn("distance", _distance(dims))
-        cut = placed.groupBy("fit").agg(middle("distance", concentrated).alias("cut"))
-        near = placed.join(cut, "fit").where("distance <= cut")
-        moments = near.groupBy("fit").agg(
-            F.array(*[F.avg(F.col("v")[i]) for i in range(dims)]).alias("s"),
-            F.array(*[F.avg(F.col("v")[i] * F.col("v")[j]) for i, j in pairs]).alias("q"),
-        )
-        fits = moments.mapInPandas(refit, "fit string, centre array<double>, inverse array<double>").checkpoint()
+    quartiles = [F.percentile_approx(F.col("v")[i], [0.25, 0.5, 0.75]) for i in range(dims)]
+    shares = [f"{name}_share" for name in names]
+    share = F.when(F.col("fit") == level(0), 1.0).otherwise(F.count("*") / (F.count("*") + prior_rows))
+    middles = saved("middles", rows.groupBy("fit").agg(F.array(*quartiles).alias("quartiles"), share.alias("share")))
+
+    each_start = F.posexplode(_first_distances(dims, floors)).alias("start", "distance")
+    placed = rows.join(middles, "fit").select("fit", "v", each_start)
+    products = [F.col("v")[i] * F.col("v")[j] for i in range(dims) for j in range(i, dims)]
+    sums = F.array(*[F.sum(x) for x in [*[F.col("v")[i] for i in range(dims)], *products]])
+    for step in range(1, steps + 1):
+        near = F.floor(F.log2(F.col("distance") + 1e-6) * 16).cast("int").alias("range")
+        moments = placed.groupBy("fit", "start", near).agg(F.count("*").alias("n"), sums.alias("sums"))
+        ranges = moments.groupBy("fit").agg(F.collect_list(F.struct("start", "range", "n", "sums")).alias("ranges"))
+        refit = _refit(concentrated, floors, best_only=step == steps)
+        fits = saved(f"fits{step}", ranges.mapInPandas(refit, "fit string, start int, centre array<double>, inverse array<double>"))
+        placed = rows.join(fits, "fit").select("fit", "start", "v", _distance(dims).alias("distance"))
 
     def blend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -176,17 +207,16 @@ def robust_distances(
             groups = groups.join(figures.select([F.col(c).alias(name if c == "fit" else f"{name}_{c}") for c in figures.columns]), name)
         return groups
 
-    shares = [f"{name}_share" for name in names]
-    share = F.when(F.col("fit") == level(0), 1.0).otherwise(F.count("*") / (F.count("*") + prior_rows))
-    fits = fits.join(rows.groupBy("fit").agg(share.alias("share")), "fit")
+    fits = fits.drop("start").join(middles.select("fit", "share"), "fit")
     fields = ", ".join([*(f"{c} string" for c in names), *(f"{c} double" for c in shares), "centre array<double>", "inverse array<double>"])
-    blended = look_up(keyed.select(*names).distinct(), fits).mapInPandas(blend, fields).checkpoint()
+    blended = saved("blended", look_up(keyed.select(*names).distinct(), fits).mapInPandas(blend, fields))
 
     placed = keyed.drop("overall", "in_lang").join(blended, "own").withColumn("distance", _distance(dims))
-    excess = F.log(F.greatest(middle("distance", 0.5) / chi_squared_quantile(0.5, dims), F.lit(1.0)))
-    scales = look_up(blended, placed.select(each_level, "distance").groupBy("fit").agg(excess.alias("excess")))
+    excess = F.log(F.greatest(F.percentile_approx("distance", 0.5) / chi_squared_quantile(0.5, dims), F.lit(1.0)))
+    excesses = saved("excesses", placed.select(each_level, "distance").groupBy("fit").agg(excess.alias("excess")))
     log_scale = reduce(lambda rest, c: F.col(f"{c}_share") * F.col(f"{c}_excess") + (1 - F.col(f"{c}_share")) * rest, names, F.lit(0.0))
-    return placed.join(scales.select("own", log_scale.alias("log_scale")), "own").withColumn(
+    scales = saved("scales", look_up(blended, excesses).select("own", log_scale.alias("log_scale")))
+    return placed.join(scales, "own").withColumn(
         "distance", F.col("distance") / F.exp("log_scale")
     ).drop(*names, *shares, "centre", "inverse", "log_scale")
 

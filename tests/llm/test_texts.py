@@ -76,12 +76,38 @@ def test_quality_keeps_clean_texts_and_rejects_outliers(documents):
     vocabulary = ["".join(rng.choice(list("abcdefgh"), rng.integers(2, 9))) for _ in range(500)]
     clean = [" ".join(rng.choice(vocabulary, rng.integers(60, 300))) for _ in range(400)]
     junk = [" ".join(w + "###" for w in t.split()) for t in clean[:30]]
-    found = quality.judge_quality(documents(enumerate([*clean, *junk, None, "few words"]))).collect()
-    kept = {r.doc_id for r in found if r.kept}
-    assert len(found) == 432 and kept == set(range(400))
+    repeated = [(7, clean[7]), (None, clean[8])]  # a row twice, and one without an id
+    found = quality.judge_quality(documents([*enumerate([*clean, *junk, None, "few words"]), *repeated])).collect()
+    assert [r.kept for r in found if r.doc_id in (7, None)] == [True] * 3
+    kept = {r.doc_id for r in found if r.kept and r.doc_id is not None}
+    assert len(found) == 434 and kept == set(range(400))
     assert quality.judge_quality(documents([(1, "a")]).limit(0)).count() == 0
 
 
+def test_robust_distances_find_the_least_determinant(spark):
+    # A third of the points lie in a tight, slanted cluster beside the others.
+    rng = np.random.default_rng(4)
+    mix = np.array([[1.0, 0.8, 0.0], [0.0, 0.6, 0.3], [0.0, 0.0, 1.0]])
+    good, bad = rng.normal(size=(400, 3)) @ mix, rng.normal(size=(200, 3)) * 0.2 + [6, -6, 5]
+    points = np.concatenate([good, bad])
+    least = np.inf, None
+    for _ in range(100):  # random starts, each refined until it stays
+        centre, spread = points[rng.choice(600, 4, replace=False)].mean(0), np.eye(3)
+        for _ in range(30):
+            off = points - centre
+            near = points[np.argsort(np.einsum("ij,jk,ik->i", off, np.linalg.inv(spread), off))[:300]]
+            centre, spread = near.mean(0), np.cov(near.T)
+        least = min(least, (np.linalg.det(spread), (centre, spread)), key=lambda x: x[0])
+    off = points - least[1][0]
+    want = np.einsum("ij,jk,ik->i", off, np.linalg.inv(least[1][1]), off)
+    rows = [(i, "en", "a", p.tolist()) for i, p in enumerate(points)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, source string, v array<double>")
+    found = np.array([r.distance for r in quality.robust_distances(table, [1e-3] * 3).orderBy("doc_id").collect()])
+    assert found[:400].max() < 40 < 100 < found[400:].min()
+    ratio = found / want
+    assert ratio.std() < 0.1 * ratio.mean()
+
+
 def test_quality_does_not_jump_with_the_size_of_a_source(documents):
     rng = np.random.default_rng(0)
     vocabulary = ["".join(rng.choice(list("abcdefgh"), rng.integers(2, 9))) for _ in range(500)]
