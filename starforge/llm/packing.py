@@ -31,6 +31,7 @@ SHARD_TAILS = 4096
 COMMON = 32  # terms in more than one of so many tails are scored for all tails at once
 K1, B = 1.2, 0.75
 END_OF_DOCUMENT = 0
+END_OF_TEXT = "<|endoftext|>"  # one token where a text spells it out, after those of the rank file
 CACHED_WORDS = 400_000
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,8 +53,13 @@ class Vocabulary(dict):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.size = len(ranks) + 1
-        coder = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._encode = lambda text: np.array(coder.encode_ordinary(text), dtype="<u4").tobytes()
+        special = {END_OF_TEXT: len(ranks)}
+        self._coder = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def _encode(self, text: str) -> bytes:
+        special = END_OF_TEXT in text
+        ids = self._coder.encode(text, allowed_special="all") if special else self._coder.encode_ordinary(text)
+        return np.array(ids, dtype="<u4").tobytes()
 
     @classmethod
     def load(cls, rank_file: str) -> Vocabulary:

@@ -164,8 +164,9 @@ def test_mixing_reaches_the_target_margins(spark, documents):
 def test_packing_holds_every_token_once(documents, odd_texts):
     tokenizers = pytest.importorskip("tokenizers")
     coder = tokenizers.Tokenizer.from_file(packing.default_rank_file().replace(".tiktoken", ".json"))
-    pieces = packing.pack_documents(documents(enumerate(odd_texts))).toPandas()
-    for doc_id, text in enumerate(odd_texts):
+    texts = odd_texts + ["a <|endoftext|> b<|endoftext|>c", "<|endoftext|>", " x  <|endoftext|>\n y <|endoftext"]
+    pieces = packing.pack_documents(documents(enumerate(texts))).toPandas()
+    for doc_id, text in enumerate(texts):
         ids = np.array(coder.encode(text or "", add_special_tokens=False).ids + [0], dtype="<u4")
         at = 0
         for r in pieces[pieces.doc_id == doc_id].sort_values("start").itertuples():
