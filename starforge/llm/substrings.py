@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from starforge.sources.catalog import read_table
 LENGTH = 100
 PIECE = 32  # a power of two, under LENGTH
 STEPS = (5, 10, 20, 40, 80, LENGTH)  # lengths that suffixes are sorted by, each at most twice the last
-BLOCK = 1 << 20  # bytes of text whose pieces are hashed at once
+BLOCK = 1 << 18  # bytes of text that are worked on at once; a longer text is taken in parts
 SHARD = 1 << 20  # bytes of a suffix array; two ranks and a position then fit into 63 bits
 
 
@@ -55,7 +54,7 @@ def rarest_pieces(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mixed, size = left, 2 * size
     mixed *= factor
     mixed ^= mixed >> np.uint64(29)
-    places = np.uint64((1 << len(mixed).bit_length()) - 1)
+    places = np.uint64(4 * BLOCK - 1)  # the same at every length, so that equal strings choose the same piece
     least = mixed & ~places | np.arange(len(mixed), dtype=np.uint64)
     wide, span = 1, LENGTH - PIECE + 1
     while 2 * wide <= span:
@@ -98,10 +97,12 @@ def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         first = 0
         while first < len(ids):
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK, side="right")) - 1)
-            docs, starts, counts, pieces, again = stretches(text[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (pieces, ids[first:last][docs], starts << 32 | again.astype(np.int64) << 31 | counts)], names=["piece", "doc_id", "place"]
-            )
+            low, high = offsets[first], offsets[last]
+            for begin in range(low, high, BLOCK):  # more than once for a single long text only
+                end = min(begin + BLOCK + LENGTH - 1, high)
+                docs, starts, counts, pieces, again = stretches(text[begin:end], offsets[first : last + 1].clip(begin, end) - begin)
+                place = starts + begin - low << 32 | again.astype(np.int64) << 31 | counts
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pieces, ids[first:last][docs], place)], names=["piece", "doc_id", "place"])
             first = last
 
 
@@ -234,6 +235,38 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = rows.slice(at) if at < len(rows) else None
 
 
+def keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the byte ranges in ``ranges``, which may overlap."""
+    for batch in batches:
+        text, offsets = _column(batch, "text")
+        lists = batch.column("ranges")
+        parts = np.asarray(lists.offsets)
+        found = lists.values
+        first = 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK, side="right")) - 1)
+            bounds = offsets[first : last + 1] - offsets[first]
+            here = slice(parts[first], parts[last])
+            base, limit = (np.repeat(x, np.diff(parts[first : last + 1])) for x in (bounds[:-1], bounds[1:]))
+            size = bounds[-1]
+            low, high = (np.minimum(base + found.field(c).to_numpy()[here], limit) for c in ("low", "high"))
+            edges = np.bincount(low, minlength=size + 1) - np.bincount(high, minlength=size + 1)
+            gone = np.cumsum(edges[:size]) > 0
+            begins = gone & np.r_[True, ~gone[:-1]][:size]
+            starts = bounds[:-1][np.diff(bounds) > 0]
+            begins[starts] = gone[starts]  # a run ends with its text
+            n_gone, n_spans = (np.diff(np.r_[0, np.cumsum(x)][bounds]) for x in (gone, begins))
+            n_bytes = np.diff(bounds)
+            ends = np.r_[0, np.cumsum(n_bytes - n_gone)].astype(np.int32)
+            kept = text[offsets[first] : offsets[last]][~gone]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").slice(first, last - first),
+                pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(ends), pa.py_buffer(kept)]),
+                *[pa.array(x.astype(np.int64)) for x in (n_bytes, n_gone, n_spans)],
+            ], names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+            first = last
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` of every document.
 
@@ -272,21 +305,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ranges = moved.repartition("piece").sortWithinPartitions(*order).mapInArrow(find_repeats, "doc_id long, low long, high long")
     removed = ranges.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("ranges"))
 
-    def keep_rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["ranges"]):
-                text, kept, end, spans = text or b"", [], 0, 0
-                for r in found if found is not None else ():
-                    if r["low"] > end or not spans:
-                        kept.append(text[end : r["low"]])
-                        spans += 1
-                    end = max(end, r["high"])
-                rest = b"".join(kept) + text[end:]
-                rows.append((doc_id, rest, len(text), len(text) - len(rest), spans))
-            yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
-
-    return by_id.join(removed, "doc_id", "left").mapInPandas(
+    return by_id.join(removed, "doc_id", "left").mapInArrow(
         keep_rest, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
 

@@ -147,6 +147,25 @@ def test_random_secret_beside_a_hex_string(spark, documents, sf0001):
     assert {r.text for r in secrets.redact_secrets(docs, table).collect()} == {"key [secret] here"}
 
 
+def test_randomness_is_a_sum_over_pairs_at_any_length(spark):
+    table = [((i * 7919) % 1009 - 500) / 1000 for i in range(secrets.WIDTH**2)]
+    place = lambda c: secrets.ALPHABET.find(c) + 1
+    tokens = ["a", "Zq8-/x", "..a", "Ab3" * 400_000]  # the last one as long as an embedded image
+    rows = spark.createDataFrame([(t,) for t in tokens], "token string").select("token", secrets.randomness(F.col("token"), table))
+    wanted = {t: sum(table[place(a) * secrets.WIDTH + place(b)] for a, b in zip(t, t[1:])) for t in tokens}
+    assert {r[0]: r[1] for r in rows.collect()} == pytest.approx(wanted, rel=1e-6, abs=1e-6)
+
+
+def test_mixing_of_odd_rows_and_clashing_columns(documents):
+    rows = [(1, None), (2, ""), (3, "two  words\n"), (3, "two  words\n"), (4, "\u4f60\u597d ok")]
+    docs = documents(rows).withColumns({c: F.lit(5) for c in ("_lang", "_source", "_topic", "row", "_cell", "probability")})
+    found = mixing.sampling_probabilities(docs)
+    assert sorted((r.doc_id, r.n_tokens, r._lang, r.row, r._cell) for r in found.collect()) == [
+        (1, 0, 5, 5, 5), (2, 0, 5, 5, 5), (3, 2, 5, 5, 5), (3, 2, 5, 5, 5), (4, 3, 5, 5, 5)
+    ]
+    assert {r.doc_id for r in found.where("sampled").collect()} <= {3, 4}
+
+
 def test_mixing_reaches_the_target_margins(spark, documents):
     rows = [(i, "word " * (1 + i % 9) + "end", ["en", "de", None][i % 3], "abc"[i * i % 7 % 3]) for i in range(300)]
     goals = {
@@ -213,6 +232,15 @@ def test_repeated_passages(documents, odd_texts, monkeypatch, shard):
     assert substrings.remove_repeats(documents([(1, "a")]).limit(0)).count() == 0
 
 
+def test_repeats_across_the_parts_of_a_long_text(documents):
+    rng = np.random.default_rng(1)
+    text = bytes(rng.integers(97, 123, 2 * substrings.BLOCK + 500, dtype=np.uint8)).decode()
+    edge = substrings.BLOCK
+    rows = [(0, text), (1, "<" + text[edge - 80 : edge + 80] + ">"), (2, text), (2, text), (3, text[edge - 60 : edge + 39])]
+    found = {(r.doc_id, bytes(r.kept).decode(), r.n_removed, r.n_spans) for r in substrings.remove_repeats(documents(rows)).collect()}
+    assert found == {(0, text, 0, 0), (1, "<>", 160, 1), (2, "", len(text), 1), (3, rows[4][1], 0, 0)}
+
+
 def test_common_piece_over_several_shards():
     import pyarrow as pa
 
