@@ -58,9 +58,9 @@ def train_ratio_table(samples: DataFrame) -> list[float]:
     ``samples`` has ``token`` and ``is_random``. Unseen pairs count once in either class, so that
     empty samples give ratios of zero.
     """
-    pairs = samples.where("length(token) > 1").select(
-        "is_random", "token", F.explode(F.sequence(F.lit(1), F.length("token") - 1)).alias("i")
-    ).select("is_random", _place(F.col("token"), F.col("i")).alias("a"), _place(F.col("token"), F.col("i") + 1).alias("b"))
+    places = samples.where("length(token) > 1").select("is_random", _places(F.col("token")).alias("places"))
+    following = F.arrays_zip(F.col("places").alias("a"), F.slice("places", 2, F.size("places")).alias("b"))
+    pairs = places.select("is_random", F.explode(following).alias("pair")).select("is_random", "pair.*").where("b IS NOT NULL")
     seen = {(r.is_random, r.a, r.b): r.n for r in pairs.groupBy("is_random", "a", "b").agg(F.count("*").alias("n")).collect()}
     cells = range(WIDTH)
     totals = {(c, a): sum(seen.get((c, a, b), 0) + 1 for b in cells) for c in (True, False) for a in cells}
@@ -70,15 +70,21 @@ def train_ratio_table(samples: DataFrame) -> list[float]:
     ]
 
 
-def _place(token: Column, i: Column) -> Column:
-    return F.position(F.substr(token, i, F.lit(1)), F.lit(ALPHABET))
+def _places(token: Column) -> Column:
+    """The place in ``ALPHABET`` of each character, from 1; 0 for all other characters."""
+    return F.transform(F.regexp_extract_all(token, F.lit("(?s)."), F.lit(0)), lambda c: F.position(c, F.lit(ALPHABET)))
 
 
 def randomness(token: Column, table: list[float]) -> Column:
     """Log-likelihood ratio of a token: above zero if it looks random."""
     ratios = F.split(F.lit(",".join(f"{x:.6f}" for x in table)), ",").cast("array<double>")
-    step = lambda total, i: total + F.get(ratios, _place(token, i) * WIDTH + _place(token, i + 1))
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(token) - 1, F.lit(1))), F.lit(0.0), step)
+
+    def step(state: Column, place: Column) -> Column:
+        ratio = F.when(state["last"] >= 0, F.get(ratios, state["last"] * WIDTH + place)).otherwise(0.0)
+        return F.struct(place.alias("last"), (state["total"] + ratio).alias("total"))
+
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("total"))
+    return F.aggregate(_places(token), start, step, lambda state: state["total"])
 
 
 def _matches(pattern: str, kind: str, holds) -> Column:
@@ -122,9 +128,8 @@ def find_secrets(docs: DataFrame, table: list[float]) -> DataFrame:
     uncovered = lambda a: F.aggregate("base_spans", a["start"], reach) < a["end"]
     return (
         docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-        .withColumns({"base_spans": F.array_sort(rules), "random_spans": random})
-        .withColumn("spans", F.array_sort(F.concat("base_spans", F.filter("random_spans", uncovered))))
-        .drop("random_spans")
+        .withColumn("base_spans", F.array_sort(rules))
+        .withColumn("spans", F.array_sort(F.concat("base_spans", F.filter(random, uncovered))))
     )
 
 
