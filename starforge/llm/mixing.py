@@ -20,11 +20,14 @@ TOLERANCE = 1e-3
 MAX_ROUNDS = 50
 
 
+# a single character in scripts that put no spaces between words, else a run of other characters
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+TOKEN = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
+
+
 def count_tokens(text: str = "text") -> Column:
-    """Tokens of a text, taken as its space-separated parts; 0 for a null or empty text."""
-    value = F.col(text).cast("string")
-    spaces = F.octet_length(value) - F.octet_length(F.replace(value, F.lit(" "), F.lit("")))
-    return F.when(F.octet_length(value) > 0, spaces + 1).otherwise(0).cast("long")
+    """Words of a text, and characters where a script has no spaces; 0 for a null or empty text."""
+    return F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(TOKEN)), F.lit(0)).cast("long")
 
 
 def text_topic(text: str = "text") -> Column:
@@ -93,12 +96,14 @@ def sampling_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None
     fitted = rake(cells, targets).withColumn("_ratio", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")))
     largest = fitted.agg(F.max("_ratio")).first()[0] or 1.0
     chances = fitted.select(
-        *[F.col(k).alias(f"_{k}") for k in keys], F.coalesce(F.col("_ratio") / largest, F.lit(0.0)).alias("probability")
+        F.struct(*keys).alias("_cell"), F.coalesce(F.col("_ratio") / largest, F.lit(0.0)).alias("probability")
     )
-    same_cell = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    rows = measured.drop("probability", "sampled")  # kept whole, so that no name of theirs meets one of the cells
+    same_cell = [F.col(f"row.{k}").eqNullSafe(F.col(f"_cell.{k}")) for k in keys]
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     return (
-        measured.drop("probability", "sampled").join(chances, same_cell, "left").drop(*[f"_{k}" for k in keys])
+        rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row")).join(chances, same_cell, "left")
+        .select("row.*", F.when(F.col("row.n_tokens") > 0, F.col("probability")).otherwise(0.0).alias("probability"))
         .withColumn("sampled", draw < F.col("probability"))
     )
 
