@@ -283,24 +283,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = places.repartition("piece").sortWithinPartitions("piece").mapInArrow(keep_repeated, "doc_id long, place long, piece long")
     of_doc = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "place")).alias("places"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text, offsets = _column(batch, "text")
-            lists = batch.column("places")
-            owner = np.repeat(np.arange(len(batch)), np.diff(np.asarray(lists.offsets)))
-            place = lists.flatten().field("place").to_numpy()
-            start, count = place >> 32, place & 0x7FFFFFFF
-            low = offsets[owner] + start
-            data = memoryview(text)
-            for at in range(0, len(low), 10_000):
-                some = slice(at, at + 10_000)
-                yield pa.RecordBatch.from_arrays([
-                    lists.flatten().field("piece").slice(at, 10_000), pa.array(np.asarray(batch.column("doc_id"))[owner[some]]),
-                    pa.array(start[some]), pa.array([data[a : a + n + LENGTH - 1] for a, n in zip(low[some], count[some])], pa.binary()),
-                ], names=["piece", "doc_id", "start", "text"])
-
-    # a left join like the one at the end, so that both read one shuffle of the texts
-    moved = by_id.join(of_doc, "doc_id", "left").mapInArrow(cut, "piece long, doc_id long, start long, text binary")
+    # A left join like the one at the end, so that both read one shuffle of the texts. An inner explode would
+    # filter the texts before it and so shuffle them twice.
+    start, count = F.shiftright("p.place", 32), F.col("p.place").bitwiseAND(0x7FFFFFFF)
+    moved = (
+        by_id.join(of_doc, "doc_id", "left").select("doc_id", "text", F.explode_outer("places").alias("p"))
+        .select("p.piece", "doc_id", start.alias("start"), F.substr("text", (start + 1).cast("int"), (count + LENGTH - 1).cast("int")).alias("text"))
+        .where("piece IS NOT NULL")
+    )
     order = ["piece", "doc_id", "start"]
     ranges = moved.repartition("piece").sortWithinPartitions(*order).mapInArrow(find_repeats, "doc_id long, low long, high long")
     removed = ranges.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("ranges"))
