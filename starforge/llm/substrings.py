@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.sources.catalog import read_table
@@ -283,14 +283,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = places.repartition("piece").sortWithinPartitions("piece").mapInArrow(keep_repeated, "doc_id long, place long, piece long")
     of_doc = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "place")).alias("places"))
 
-    # A left join like the one at the end, so that both read one shuffle of the texts. An inner explode would
-    # filter the texts before it and so shuffle them twice.
-    start, count = F.shiftright("p.place", 32), F.col("p.place").bitwiseAND(0x7FFFFFFF)
-    moved = (
-        by_id.join(of_doc, "doc_id", "left").select("doc_id", "text", F.explode_outer("places").alias("p"))
-        .select("p.piece", "doc_id", start.alias("start"), F.substr("text", (start + 1).cast("int"), (count + LENGTH - 1).cast("int")).alias("text"))
-        .where("piece IS NOT NULL")
-    )
+    def cut(text: Column, place: Column) -> Column:
+        start, count = F.shiftright(place["place"], 32), place["place"].bitwiseAND(0x7FFFFFFF)
+        part = F.substr(text, (start + 1).cast("int"), (count + LENGTH - 1).cast("int"))
+        return F.struct(place["piece"].alias("piece"), start.alias("start"), part.alias("text"))
+
+    # The text is handed on as an element of an array, since reading it from the row would copy it for every
+    # stretch. The join is a left one like that at the end, and the explode an outer one, which filters no
+    # texts before it: so both joins read one shuffle of the texts.
+    parts_of_doc = F.get(F.transform(F.array("text"), lambda text: F.transform("places", lambda place: cut(text, place))), F.lit(0))
+    moved = by_id.join(of_doc, "doc_id", "left").select("doc_id", F.explode_outer(parts_of_doc).alias("p")).where("p IS NOT NULL")
+    moved = moved.select("p.piece", "doc_id", "p.start", "p.text")
     order = ["piece", "doc_id", "start"]
     ranges = moved.repartition("piece").sortWithinPartitions(*order).mapInArrow(find_repeats, "doc_id long, low long, high long")
     removed = ranges.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("ranges"))
