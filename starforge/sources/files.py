@@ -245,7 +245,8 @@ def typed_columns(
     """Convert text values to the staging types.
 
     Returns the typed columns and, per number column, (name, raw text, failed) where
-    ``failed`` is true when non-blank text does not convert (blank is null, not an error).
+    ``failed`` is true when non-blank text does not convert (blank is null, not an error). It looks at the
+    typed column, so it belongs to a later ``select`` and no text is converted twice.
     """
     typed, checks = [], []
     for name, dtype in types.items():
@@ -253,9 +254,8 @@ def typed_columns(
         if dtype == "string":
             typed.append(raw.alias(name))
             continue
-        value = text_to_number(raw, dtype)
-        typed.append(value.alias(name))
-        checks.append((name, raw, raw.isNotNull() & (raw != F.lit("")) & value.isNull()))
+        typed.append(text_to_number(raw, dtype).alias(name))
+        checks.append((name, raw, raw.isNotNull() & (raw != F.lit("")) & F.col(name).isNull()))
     return typed, checks
 
 
@@ -295,7 +295,7 @@ def parse_log_by_name(lines: DataFrame, keys: Mapping[str, str] = LOG_KEYS) -> D
     bad_type = F.lit(False)
     for _, _, failed in checks:
         bad_type = bad_type | F.coalesce(failed, F.lit(False))
-    return with_raw.select("*", bad_type.alias("_type_error"), *typed)
+    return with_raw.select("*", *typed).withColumn("_type_error", bad_type)
 
 
 def parse_log_by_path(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
@@ -303,18 +303,26 @@ def parse_log_by_path(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     if len(paths) != len(LOG_COLUMNS):
         raise ValueError(f"need {len(LOG_COLUMNS)} JSON paths, one per staging column, got {len(paths)}")
     v = F.try_parse_json(F.col("line"))
-    is_object = F.when(v.isNotNull(), F.ltrim(F.col("line")).startswith("{")).otherwise(
+    is_object = F.when(F.col("_v").isNotNull(), F.ltrim(F.col("line")).startswith("{")).otherwise(
         json_object_text(F.col("line")).isNotNull()
     )
-    with_v = lines.withColumn("_v", v).withColumn("_is_object", is_object)
-    texts = {name: value_by_path(F.col("line"), F.col("_v"), p) for name, p in zip(LOG_COLUMNS, paths)}
-    typed, checks = typed_columns(texts, LOG_COLUMNS)
+    with_v = lines.withColumn("_v", v)
+    texts = [value_by_path(F.col("line"), F.col("_v"), p).alias(name) for name, p in zip(LOG_COLUMNS, paths)]
+    with_raw = with_v.select("*", is_object.alias("_parsed"), F.struct(*texts).alias("_raw")).drop("_v")
+    typed, checks = typed_columns({name: F.col(f"_raw.{name}") for name in LOG_COLUMNS}, LOG_COLUMNS)
     bad_type = F.lit(False)
     for _, _, failed in checks:
         bad_type = bad_type | F.coalesce(failed, F.lit(False))
-    return with_v.select(
-        "*", F.col("_is_object").alias("_parsed"), bad_type.alias("_type_error"), *typed
-    ).drop("_v", "_is_object")
+    return with_raw.select("*", *typed).withColumn("_type_error", bad_type).drop("_raw")
+
+
+def accepted_rows(parsed: DataFrame, accepted: Column, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the ``parsed`` rows for which ``accepted`` holds, each line being parsed once.
+
+    Spark moves a plain filter below the parsing it depends on, where it parses the line again for every
+    column it looks at. Rows that come out of an array, empty for the others, leave the parsing alone.
+    """
+    return parsed.select(F.inline(F.when(accepted, F.array(F.struct(*columns)))))
 
 
 def load_log_by_name(spark: SparkSession, path: str) -> DataFrame:
@@ -324,15 +332,13 @@ def load_log_by_name(spark: SparkSession, path: str) -> DataFrame:
     rejects and are left out (see :func:`starforge.plans.log_loads.load_error_report`).
     """
     parsed = parse_log_by_name(read_json_lines(spark, path))
-    good = parsed.where(F.col("_parsed") & ~F.col("_type_error"))
-    return good.select(*LOG_COLUMNS)
+    return accepted_rows(parsed, F.col("_parsed") & ~F.col("_type_error"), LOG_COLUMNS)
 
 
 def load_log_by_path(spark: SparkSession, path: str, paths: Sequence[str]) -> DataFrame:
     """Accepted log lines under ``path``, one JSON path per staging column."""
     parsed = parse_log_by_path(read_json_lines(spark, path), paths)
-    good = parsed.where(F.col("_parsed") & ~F.col("_type_error"))
-    return good.select(*LOG_COLUMNS)
+    return accepted_rows(parsed, F.col("_parsed") & ~F.col("_type_error"), LOG_COLUMNS)
 
 
 SONG_SCHEMA = T.StructType([
