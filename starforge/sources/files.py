@@ -24,6 +24,9 @@ from starforge.functions.text import text_to_number
 # quoted empty fields read as ''.
 _NO_NULL_TOKEN = "\u0001"
 
+# Rows of one written CSV file. Fields may hold newlines, so a file is read by one task from start to end.
+CSV_ROWS_PER_FILE = 200_000
+
 
 def source_path() -> Column:
     """The path of the file that a row was read from, as it is spelled in its folder.
@@ -63,21 +66,21 @@ def _csv_field(c: str, dtype: T.DataType | None = None) -> Column:
     return F.when(text.isNull(), F.lit("")).otherwise(quoted)
 
 
-def write_quoted_csv(df: DataFrame, path: str) -> None:
+def write_quoted_csv(df: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER_FILE) -> None:
     """Write ``df`` as CSV: header, every field quoted, inner quotes doubled, null as empty.
 
     Doubles are written in plain decimal form (see :func:`double_text`).
 
     Lines are formatted with built-in string functions and written with the text writer;
-    each task writes one file and puts the header before its first line. The writer's own
-    CSV quoting cannot tell null from '' when every field is quoted, hence the formatting.
+    each task starts a new file after ``rows_per_file`` rows and puts the header before every file's first
+    line. The writer's own CSV quoting cannot tell null from '' when every field is quoted, hence the formatting.
     """
     header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
     line = F.concat_ws(",", *[_csv_field(f.name, f.dataType) for f in df.schema.fields])
     pid = F.spark_partition_id().cast("long")
-    first = (F.monotonically_increasing_id() - F.shiftleft(pid, 33)) == 0
+    first = (F.monotonically_increasing_id() - F.shiftleft(pid, 33)) % rows_per_file == 0
     text = F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line)
-    df.select(text.alias("value")).write.mode("overwrite").text(path)
+    df.select(text.alias("value")).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).text(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

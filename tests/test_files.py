@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from starforge.plans import log_loads
 from starforge.sources import files
 
@@ -136,3 +138,12 @@ def test_only_numbers_are_numbers_and_files_keep_their_names(spark, scratch):
     log_ingest.start_log_ingest(spark, root, out, f"{out}/_progress").awaitTermination()
     assert log_ingest.staging_table(spark, out).count() == 0  # a stream takes no numbers in quotes
     assert [r.file_name for r in log_ingest.quarantine_table(spark, out).select("file_name").distinct().collect()] == [name]
+
+
+def test_long_csv_is_cut_into_files_that_each_have_a_header(spark, scratch):
+    rows = spark.range(0, 25, 1, 2).select(F.col("id").cast("string").alias("id"), F.lit("a\nb").alias("text"))
+    files.write_quoted_csv(rows, f"{scratch}/csv", rows_per_file=5)
+    read = files.read_csv_text(spark, f"{scratch}/csv", ["id", "text"])
+    assert sorted(int(r.id) for r in read.collect()) == list(range(25))
+    assert {r.text for r in read.collect()} == {"a\nb"}
+    assert max(r["count"] for r in read.groupBy(F.input_file_name()).count().collect()) == 5
