@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.plans import log_loads
 from starforge.sources import files
+from starforge.streaming.common import parse_play_log
 
 
 @pytest.mark.parametrize("load, parser", [
@@ -19,3 +21,10 @@ def test_accepting_a_line_does_not_parse_it_again(spark, scratch, load, parser):
     assert [(r.artist, r.user_id, r.ts) for r in rows.collect()] == [("A", 7, 5)]
     steps = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if parser in line]
     assert len(steps) == 1 and steps[0].count(parser) == 1
+
+
+def test_streamed_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([('{"artist": "A", "ts": 5}',), ("{broken",), ("[1]",)], "line string")  # made-up lines
+    rows = parse_play_log(lines.where(F.length("line") > 0)).where("_ok").select("artist", "ts")
+    assert [tuple(r) for r in rows.collect()] == [("A", 5)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
