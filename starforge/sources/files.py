@@ -362,9 +362,18 @@ SONG_COLUMNS: dict[str, str] = {f.name: f.dataType.simpleString() for f in SONG_
 SONG_WIDTHS: dict[str, int] = {"song_id": 20, "artist_id": 20}
 
 
+def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` of many small files in no more tasks than a shuffle has.
+
+    A scan gives each task about thirty files, however small, so starting tasks and writing what each of
+    them found would take longer than reading.
+    """
+    return rows.coalesce(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def load_song_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per song JSON file under ``path`` (one object per file), keys as column names."""
-    return (
+    return _in_fewer_tasks(
         spark.read.schema(SONG_SCHEMA)
         .option("multiLine", True)
         .option("recursiveFileLookup", True)
@@ -388,7 +397,7 @@ def parse_song_files(spark: SparkSession, path: str) -> DataFrame:
     values = [F.when(F.col("_parsed"), F.try_element_at("_obj", F.lit(name))).alias(name) for name in SONG_COLUMNS]
     rows = objects.select("file_path", "_parsed", F.struct(*values).alias("_raw"))
     typed, _ = typed_columns({name: F.col(f"_raw.{name}") for name in SONG_COLUMNS}, SONG_COLUMNS)
-    return rows.select("*", *typed)
+    return _in_fewer_tasks(rows.select("*", *typed))
 
 
 # ---- file listing ---------------------------------------------------------------------------

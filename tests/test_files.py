@@ -147,3 +147,19 @@ def test_long_csv_is_cut_into_files_that_each_have_a_header(spark, scratch):
     assert sorted(int(r.id) for r in read.collect()) == list(range(25))
     assert {r.text for r in read.collect()} == {"a\nb"}
     assert max(r["count"] for r in read.groupBy(F.input_file_name()).count().collect()) == 5
+
+
+def test_many_small_song_files_take_few_tasks(spark, scratch):
+    root = os.path.join(scratch, "many")
+    os.makedirs(root)
+    for i in range(200):  # made-up songs
+        with open(os.path.join(root, f"{i}.json"), "w") as f:
+            f.write('{"song_id": "S%d"}' % i)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        for songs in (files.load_song_files(spark, root), files.parse_song_files(spark, root)):
+            assert songs.select(F.spark_partition_id()).distinct().count() <= 2
+            assert songs.select("song_id").distinct().count() == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
