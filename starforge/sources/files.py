@@ -360,6 +360,8 @@ SONG_SCHEMA = T.StructType([
 SONG_COLUMNS: dict[str, str] = {f.name: f.dataType.simpleString() for f in SONG_SCHEMA.fields}
 # Declared widths, in characters, of the staged songs' ids.
 SONG_WIDTHS: dict[str, int] = {"song_id": 20, "artist_id": 20}
+# Names of files that Spark's text reader unpacks.
+_PACKED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 
 def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
@@ -381,6 +383,24 @@ def load_song_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file under ``path`` as one row: (file_path, value), compressed files unpacked.
+
+    Files are read as bytes, which costs a fifth of the text reader's time for a small file. Only the text reader
+    unpacks, so it reads the compressed ones; their names are looked up in the listing, not in the files.
+    """
+    folder = spark.read.option("recursiveFileLookup", True)
+    content = folder.format("binaryFile").load(path)
+    packed = F.col("_metadata.file_name").rlike(_PACKED_NAME)
+    text = F.col("content").cast("string")
+    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)  # without a byte order mark
+    whole = content.where(~packed).select(source_path().alias("file_path"), unmarked.alias("value"))
+    if content.where(packed).select("path").isEmpty():
+        return whole
+    unpacked = folder.option("wholetext", True).format("text").load(path).where(packed)
+    return whole.unionByName(unpacked.select(source_path().alias("file_path"), "value"))
+
+
 def parse_song_files(spark: SparkSession, path: str) -> DataFrame:
     """Every song file under ``path`` with what is needed to check it.
 
@@ -389,8 +409,8 @@ def parse_song_files(spark: SparkSession, path: str) -> DataFrame:
     """
     text = F.col("value")
     one_object = F.ltrim(text).startswith("{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-    objects = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path).select(
-        source_path().alias("file_path"),
+    objects = read_whole_files(spark, path).select(
+        "file_path",
         F.coalesce(one_object, F.lit(False)).alias("_parsed"),
         json_object_text(text).alias("_obj"),
     )

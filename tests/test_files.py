@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 from pyspark.sql import functions as F
@@ -149,6 +150,20 @@ def test_long_csv_is_cut_into_files_that_each_have_a_header(spark, scratch):
     assert max(r["count"] for r in read.groupBy(F.input_file_name()).count().collect()) == 5
 
 
+def test_whole_files_are_read_as_the_text_reader_does(spark, scratch):
+    root = os.path.join(scratch, "whole", "a b+c")
+    os.makedirs(root)
+    # Made-up contents: a byte order mark, bytes that are no text, a compressed file.
+    contents = {"plain.json": "é\n".encode(), "mark.json": "\ufeff{}".encode(), "odd.json": b"\xff{", "packed.json.gz": gzip.compress(b"{}\n")}
+    for name, data in contents.items():
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(data)
+    rows = files.read_whole_files(spark, os.path.dirname(root)).selectExpr("file_path", "hex(value)").collect()
+    got = {os.path.basename(path): bytes.fromhex(value) for path, value in rows}
+    assert got == {"plain.json": "é\n".encode(), "mark.json": b"{}", "odd.json": b"\xff{", "packed.json.gz": b"{}\n"}
+    assert all(os.path.dirname(path).endswith("/whole/a b+c") for path, _ in rows)
+
+
 def test_many_small_song_files_take_few_tasks(spark, scratch):
     root = os.path.join(scratch, "many")
     os.makedirs(root)
