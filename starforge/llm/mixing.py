@@ -3,7 +3,7 @@
 Iterative proportional fitting rakes the token counts of the cells (source, language, topic) to one
 margin after another until all hold. A document's probability is its cell's fitted share over its
 measured share, scaled so that the largest is 1. Only the table of cells is iterated on; the
-documents are read once to count tokens and once to be sampled.
+documents are read once to count tokens and once to be sampled. ``document_mix`` keeps the counts between the two.
 """
 
 from __future__ import annotations
@@ -78,19 +78,28 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return cells.drop("_ratio", "_off", *[f"_{column}" for column in targets])
 
 
+def measure(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``topic`` and ``n_tokens`` of their texts."""
+    return docs.withColumns({"topic": text_topic(), "n_tokens": count_tokens()})
+
+
 def sampling_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
-    """``docs`` with ``topic``, ``n_tokens``, ``probability`` and ``sampled``.
+    """``docs`` with ``topic``, ``n_tokens``, ``probability`` and ``sampled``; see :func:`sample_measured`."""
+    return sample_measured(measure(docs), targets, seed)
+
+
+def sample_measured(measured: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
+    """Documents with ``topic`` and ``n_tokens`` (see :func:`measure`), their ``probability`` and ``sampled``.
 
     ``targets`` as in ``rake``; by default the measured shares of source, language and topic,
     flattened by ``FLATTENING``. ``sampled`` compares the probability with a hash of doc_id and
     ``seed``, so reruns agree. Documents without tokens weigh nothing and are never sampled. An
-    empty table gives an empty result. Columns with the new names are replaced.
+    empty table gives an empty result. A ``probability`` or ``sampled`` column is replaced.
     """
-    measured = docs.withColumns({"topic": text_topic(), "n_tokens": count_tokens()})
     keys = list(targets or FLATTENING)
     cells = measured.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens"))
     if targets is None:
-        ensure_checkpointing(docs.sparkSession)
+        ensure_checkpointing(measured.sparkSession)
         cells = cells.checkpoint()
         targets = {column: flattened_shares(cells, column, power) for column, power in FLATTENING.items()}
     fitted = rake(cells, targets).withColumn("_ratio", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")))
@@ -109,7 +118,12 @@ def sampling_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sampling probability and decision for every document of the ``documents`` table."""
-    return sampling_probabilities(read_table(spark, source_dir, "documents")).select(
+    """Sampling probability and decision for every document of the ``documents`` table.
+
+    Texts are read once; what they measure is saved for both counting and sampling.
+    """
+    ensure_checkpointing(spark)
+    measured = measure(read_table(spark, source_dir, "documents")).select("doc_id", "source", "lang", "topic", "n_tokens")
+    return sample_measured(measured.checkpoint()).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled"
     )

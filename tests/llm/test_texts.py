@@ -180,6 +180,14 @@ def test_mixing_reaches_the_target_margins(spark, documents):
     assert mixing.sampling_probabilities(documents([(1, "a")]).limit(0)).count() == 0
 
 
+def test_mixing_a_table_reads_its_texts_once(spark, scratch, documents):
+    docs = documents([(i, "word " * (i % 9), ["en", "de", None][i % 3], "ab"[i % 2]) for i in range(60)])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = mixing.document_mix(spark, scratch)
+    assert found.inputFiles() == []  # the sampling step has only what was measured
+    assert sorted(found.collect(), key=str) == sorted(mixing.sampling_probabilities(docs).select(*found.columns).collect(), key=str)
+
+
 def test_packing_holds_every_token_once(documents, odd_texts):
     tokenizers = pytest.importorskip("tokenizers")
     coder = tokenizers.Tokenizer.from_file(packing.default_rank_file().replace(".tiktoken", ".json"))
