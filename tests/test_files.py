@@ -178,3 +178,11 @@ def test_many_small_song_files_take_few_tasks(spark, scratch):
             assert songs.select("song_id").distinct().count() == 200
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_song_texts_are_parsed_after_their_files_share_tasks(spark, scratch):
+    with open(os.path.join(scratch, "song.json"), "w") as f:  # a made-up song
+        f.write('{"song_id": "S1"}')
+    steps = files.parse_song_files(spark, scratch)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    shared = next(i for i, step in enumerate(steps) if "Repartition" in step)
+    assert all(i < shared for i, step in enumerate(steps) if "from_json(" in step)
