@@ -7,6 +7,8 @@ user's later one had replaced never comes back. Songs, artists and time hold no
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,20 @@ def departed_users(events: DataFrame) -> DataFrame:
     return ids.where("user_id IS NOT NULL").distinct()
 
 
+def without_users(tables: Mapping[str, DataFrame], ids: DataFrame) -> dict[str, DataFrame]:
+    """The rows of ``tables`` whose ``user_id`` is none of ``ids``.
+
+    The ids are saved first. Spark then knows how few they are and brings them to the tables' rows, where it
+    would otherwise judge them by the log they come from and shuffle every table.
+    """
+    path = new_work_dir(ids.sparkSession, "erased_ids")
+    ids.select(F.col("user_id").cast("long").alias("_gone")).distinct().write.parquet(path)
+    gone = ids.sparkSession.read.schema("_gone long").parquet(path)
+    return {
+        name: rows.join(gone, songplays.user_id_number("user_id") == F.col("_gone"), "left_anti") for name, rows in tables.items()
+    }
+
+
 def erase_users(published: PublishedTables, ids: DataFrame) -> DataFrame:
     """Publish the current tables without the users in ``ids``; returns (table_name, erased, kept) for each.
 
@@ -44,11 +60,7 @@ def erase_users(published: PublishedTables, ids: DataFrame) -> DataFrame:
     before = published.current()
     if before is None:
         raise ValueError(f"no tables are published under {published.path}")
-    gone = ids.select(F.col("user_id").cast("long").alias("_gone")).distinct()
-    left = {
-        name: rows.join(gone, songplays.user_id_number("user_id") == F.col("_gone"), "left_anti") for name, rows in before.items()
-    }
-    after = published.publish(left)
+    after = published.publish(without_users(before, ids))
     counts = [(name, before[name].count(), after[name].count()) for name in before]  # from the files' footers
     return published.spark.createDataFrame([(name, n - kept, kept) for name, n, kept in counts], "table_name string, erased long, kept long")
 

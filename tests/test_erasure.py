@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.plans import erasure
 from starforge.sources.published import PublishedTables
@@ -50,3 +51,16 @@ def test_erased_users_leave_every_table_and_replaced_rows_stay_gone(spark, scrat
 def test_report_equals_sql(spark, data_root, size):
     path = os.path.join(data_root, size)
     assert_same(erasure.user_erasure(spark, path), duck(path), erasure.USER_ERASURE_SQL)
+
+
+def test_few_ids_out_of_a_large_table_do_not_shuffle_the_tables(spark):
+    ids = spark.range(1_000_000).where("id % 500000 = 7").withColumnRenamed("id", "user_id")
+    rows = spark.range(2_000_000).select(F.col("id").cast("string").alias("user_id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        left = erasure.without_users({"rows": rows}, ids)["rows"]
+        assert "BroadcastHashJoin" in left._jdf.queryExecution().executedPlan().toString()
+        assert left.count() == 1_999_998
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
