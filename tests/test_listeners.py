@@ -56,3 +56,14 @@ def test_next_song_over_gaps_and_long_sessions(spark):
     assert sorted((r.song, r.next_song) for r in changes.collect()) == [("a", "b"), ("b", "c"), ("c", "c")]
     best = suggestions.most_played_next(changes).collect()
     assert sorted((r.song, r.position, r.next_song, r.n) for r in best) == [("a", 1, "b", 1), ("b", 1, "c", 1)]
+
+
+def test_recommendations_look_for_overwritten_rows_once(spark, scratch, monkeypatch):
+    kept, calls = suggestions.session_item_table, []
+    monkeypatch.setattr(suggestions, "session_item_table", lambda events: calls.append(1) or kept(events))
+    # Made-up plays: one listener hears two songs in a row, the other only the first.
+    heard = [("1", 1, 0, 10, "NextSong", "x", "S1"), ("1", 1, 1, 20, "NextSong", "x", "S2"), ("2", 2, 0, 30, "NextSong", "x", "S1")]
+    _log(spark, heard).write.parquet(f"{scratch}/play_log.parquet")
+    rows = suggestions.song_recommendations(spark, scratch).collect()
+    assert [tuple(r) for r in rows] == [(2, 1, "S2", "A", 1)]
+    assert len(calls) == 1
