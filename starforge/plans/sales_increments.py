@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.keys import surrogate_keys
 from starforge.plans import sales_star as S
+from starforge.session import ensure_checkpointing
 from starforge.sources.batches import BatchFolder
 
 PAYMENT = "payment_id bigint, customer_id bigint, rental_id bigint, amount decimal(5,2), payment_date timestamp_ntz"
@@ -57,24 +58,22 @@ def load_batch(spark: SparkSession, path: str, arrived: Mapping[str, DataFrame])
             saved.write(name, batch, arrived[name].select(*_names(schema)))
 
     waiting = saved.read("waiting", PAYMENT, first=done, last=done).drop("batch")
-    if "payment" in arrived:
-        waiting = waiting.unionByName(arrived["payment"].select(*_names(PAYMENT)))
-    waiting = waiting.where("rental_id IS NOT NULL").dropDuplicates(["payment_id"])
     fact = saved.read("fact_sales", FACT, last=done)
-    entered = fact.join(waiting.select("payment_id"), "payment_id", "left_semi").select("payment_id")
-    waiting = waiting.join(entered, "payment_id", "left_anti")
-
-    # Only the rows that waiting payments need are looked at for repeats.
-    rental = saved.read("rental", RENTAL, last=batch).join(waiting.select("rental_id"), "rental_id", "left_semi")
-    rental = rental.drop("batch").dropDuplicates(["rental_id"])
-    inventory = saved.read("inventory", INVENTORY, last=batch).join(rental.select("inventory_id"), "inventory_id", "left_semi")
-    inventory = inventory.drop("batch").dropDuplicates(["inventory_id"])
+    if "payment" in arrived:
+        payments = waiting.unionByName(arrived["payment"].select(*_names(PAYMENT))).where("rental_id IS NOT NULL")
+        ensure_checkpointing(spark)
+        waiting = payments.dropDuplicates(["payment_id"]).join(fact.select("payment_id"), "payment_id", "left_anti").checkpoint()
+
+    # A payment that has waited was compared with the earlier rentals; only new stock gives these another chance.
+    first = 1 if arrived.keys() & {"payment", "inventory"} else batch
+    rental = saved.read("rental", RENTAL, first=first, last=batch).drop("batch").dropDuplicates(["rental_id"])
+    inventory = saved.read("inventory", INVENTORY, last=batch).drop("batch").dropDuplicates(["inventory_id"])
     next_key = (fact.agg(F.max("sales_key")).first()[0] or 0) + 1
     saved.write("fact_sales", batch, surrogate_keys(S.sales_rows(waiting, rental, inventory), "sales_key", start=next_key))
     added = saved.read("fact_sales", FACT, first=batch, last=batch).select("payment_id")
     saved.write("waiting", batch, waiting.join(added, "payment_id", "left_anti"))
     saved.commit(batch)
-    return sales_fact(spark, path)
+    return saved.read("fact_sales", FACT, last=batch).select(*FACT_COLUMNS)
 
 
 def sales_fact(spark: SparkSession, path: str) -> DataFrame:

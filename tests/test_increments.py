@@ -45,6 +45,17 @@ def test_stopped_batch_is_invisible_and_redone(spark, scratch):
     assert I.load_batch(spark, path, everything).count() == 1
 
 
+def test_rentals_alone_leave_earlier_rentals_unread(spark, scratch, monkeypatch):
+    path, read, seen = f"{scratch}/star", BatchFolder.read, []
+    I.load_batch(spark, path, {"inventory": spark.createDataFrame([(100, 5, 1)], I.INVENTORY)})
+    I.load_batch(spark, path, {"rental": spark.createDataFrame([(10, 100)], I.RENTAL)})
+    I.load_batch(spark, path, {"payment": _payments(spark, [1, 2])})
+    monkeypatch.setattr(BatchFolder, "read", lambda self, table, *a, **k: (seen.append((table, k.get("first", 1))), read(self, table, *a, **k))[1])
+    fact = I.load_batch(spark, path, {"rental": spark.createDataFrame([(10, 100), (20, 100)], I.RENTAL)})
+    assert sorted((r.sales_key, r.date_key) for r in fact.collect()) == [(1, 20260102), (2, 20260103)]
+    assert [first for table, first in seen if table == "rental"] == [4]
+
+
 def _customers(spark, *emails):
     """Made-up customers 1, 2, ... with these addresses; ``'-'`` leaves one out."""
     rows = [(i, e) for i, e in enumerate(emails, 1) if e != "-"]
