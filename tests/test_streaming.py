@@ -111,3 +111,36 @@ def test_incremental_load_resumes_a_stopped_run_without_duplicates(spark, scratc
         assert sorted(r.session_id for r in rows) == [1] * 3 + [2] * 4 + [3] * 2
     rejects = spark.read.parquet(f"{out}/staging/batch=3/load_errors").collect()
     assert [(r.file_name, r.line_number, r.raw_value) for r in rejects] == [("d3/c.json", 3, "12d")]
+
+
+def test_incremental_load_reads_only_what_changed(spark, scratch, monkeypatch):
+    from starforge.plans import log_loads, songplay_loads, songplays
+
+    logs, songs, out = (os.path.join(scratch, p) for p in ("logs", "songs", "star"))
+    read, parsed = [], []
+    parse_songs, parse_lines = log_loads.files.parse_song_files, log_loads.files.parse_log_by_name
+    monkeypatch.setattr(log_loads.files, "parse_song_files", lambda *a: (read.append(1), parse_songs(*a))[1])
+    monkeypatch.setattr(log_loads.files, "parse_log_by_name", lambda *a: (parsed.append(1), parse_lines(*a))[1])
+
+    def song(name, title):  # made-up songs
+        _write(songs, name, [json.dumps({"artist_id": "AR1", "artist_name": "A", "song_id": name[:2], "title": title})])
+
+    def titles():
+        songplay_loads.incremental_load(spark, logs, songs, out)
+        return sorted(r.title for r in spark.read.parquet(f"{out}/songs").collect()), len(read)
+
+    song("s1.json", "one")
+    _write(logs, "a.json", [json.dumps({"page": "NextSong", "song": "one", "artist": "A", "ts": 1000, "userId": "1"})])
+    with monkeypatch.context() as broken:  # the first run stops after its lines are staged
+        broken.setattr(songplays, "time_rows", lambda *_: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            songplay_loads.incremental_load(spark, logs, songs, out)
+    assert titles() == (["one"], 1) and len(parsed) == 1
+    assert songplay_loads.read_incremental_table(spark, out, "songplays").count() == 1
+    song("s2.json", "two")
+    assert titles() == (["one", "two"], 2)
+    song("s1.json", "three")
+    assert titles() == (["three", "two"], 3)
+    os.remove(f"{songs}/s2.json")
+    assert titles() == (["three"], 4)
+    assert titles() == (["three"], 4)
