@@ -288,5 +288,15 @@ def test_scores_tell_the_target_apart(documents):
     assert found[40] is None and found[41] is None
 
 
+def test_rare_words_count_in_scores(documents):
+    """Texts that differ only in words too rare for a symbol of their own: made-up chemistry and made-up numbers."""
+    common = " ".join(f"w{i:04d}" for i in range(scoring.WORDS))
+    rare = {1: "benzol methanol", 2: "toluol ethanol", 3: "77123 88456", 4: "71238 84567"}
+    docs = documents([(i, f"and {text} and") for i, text in rare.items()] + [(i, f"and {common}") for i in range(10, 15)] + [(20, "xylol")])
+    found = {r.doc_id: r for r in scoring.score_documents(docs, docs.where("doc_id in (1, 10)")).collect()}
+    assert max(found[1].score, found[2].score) < min(found[3].score, found[4].score)
+    assert [found[i].n_tokens for i in (1, 10, 20)] == [4, scoring.WORDS + 1, 1] and found[20].score is None
+
+
 def test_digest_of_nothing_kept(documents):
     assert hashlib.sha256(b"").hexdigest() == substrings.remove_repeats(documents([(1, None)])).select(F.sha2("kept", 256)).first()[0]
